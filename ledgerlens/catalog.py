@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import (documents, events, invoice_quality, invoice_reports,
-                              invoice_trends, orders)
+from ledgerlens.plans import (documents, events, invoice_loads, invoice_quality,
+                              invoice_reports, invoice_streams, invoice_trends, models, notes,
+                              orders)
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,18 @@ class Report:
 
 
 REPORTS: dict[str, Report] = {
+    # loads and streams
+    "invoice_load_validate": Report(invoice_loads.invoice_load_validate,
+                                    invoice_quality.INVOICE_LOAD_VALIDATE_SQL),
+    "invoice_incremental_load": Report(invoice_loads.invoice_incremental_load,
+                                       invoice_loads.INVOICE_INCREMENTAL_LOAD_SQL),
+    "invoice_upsert_merge": Report(invoice_loads.invoice_upsert_merge,
+                                   invoice_loads.INVOICE_UPSERT_MERGE_SQL),
+    "invoice_stream_daily_totals": Report(invoice_streams.invoice_stream_daily_totals,
+                                          invoice_streams.INVOICE_STREAM_DAILY_TOTALS_SQL),
+    "invoice_stream_dedup": Report(invoice_streams.invoice_stream_dedup,
+                                   invoice_streams.INVOICE_STREAM_DEDUP_SQL),
+    "full_report_run": Report(invoice_loads.full_report_run),
     # data quality
     "invoice_key_audit": Report(invoice_quality.invoice_key_audit,
                                 invoice_quality.INVOICE_KEY_AUDIT_SQL),
@@ -41,6 +54,7 @@ REPORTS: dict[str, Report] = {
     "segment_value_audit": Report(invoice_quality.segment_value_audit,
                                   invoice_quality.SEGMENT_VALUE_AUDIT_SQL),
     "account_name_duplicates": Report(invoice_quality.account_name_duplicates),
+    "note_word_counts": Report(notes.note_word_counts),
     # grouped reports
     "invoice_summary_by_segment_month": Report(
         invoice_reports.invoice_summary_by_segment_month,
@@ -70,7 +84,8 @@ REPORTS: dict[str, Report] = {
     "account_pareto": Report(invoice_reports.account_pareto, invoice_reports.ACCOUNT_PARETO_SQL),
     "territory_account_coverage": Report(invoice_reports.territory_account_coverage,
                                          invoice_reports.TERRITORY_ACCOUNT_COVERAGE_SQL),
-    "credit_limit_exposure": Report(invoice_reports.credit_limit_exposure),
+    "credit_limit_exposure": Report(invoice_reports.credit_limit_exposure,
+                                    invoice_reports.CREDIT_LIMIT_EXPOSURE_SQL),
     "heavy_hitter_accounts_approx": Report(invoice_reports.heavy_hitter_accounts_approx),
     "distinct_accounts_approx": Report(invoice_reports.distinct_accounts_approx),
     "invoice_stratified_sample": Report(invoice_reports.invoice_stratified_sample),
@@ -100,6 +115,9 @@ REPORTS: dict[str, Report] = {
     "monthly_amount_forecast": Report(invoice_trends.monthly_amount_forecast),
     "invoice_daily_summary": Report(invoice_trends.invoice_daily_summary,
                                     invoice_trends.INVOICE_DAILY_SUMMARY_SQL),
+    # models
+    "account_behavior_clusters": Report(models.account_behavior_clusters),
+    "invoice_dispute_classifier": Report(models.invoice_dispute_classifier),
     # orders, events, documents
     "order_value_by_region_month": Report(orders.order_value_by_region_month,
                                           orders.ORDER_VALUE_BY_REGION_MONTH_SQL),

@@ -479,6 +479,27 @@ def credit_limit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("account_id", "limit_cents", "exposure_cents", "open_invoices"))
 
 
+CREDIT_LIMIT_EXPOSURE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM invoices),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC NULLS LAST,
+            CASE WHEN isnan(amount) THEN NULL ELSE amount END DESC NULLS LAST,
+            status DESC NULLS LAST, channel DESC NULLS LAST, note DESC NULLS LAST,
+            account_id DESC NULLS LAST, issued_at DESC NULLS LAST, isnan(amount) DESC NULLS LAST) AS rn
+  FROM d
+), per AS (
+  SELECT account_id, CAST(sum(CAST(round(amount * 100) AS BIGINT)) AS BIGINT) AS exposure_cents,
+         count(*) AS open_invoices
+  FROM ranked WHERE rn = 1 AND status IN ('open', 'disputed') AND amount IS NOT NULL AND NOT isnan(amount)
+  GROUP BY account_id
+)
+SELECT a.account_id, CAST(round(a.credit_limit * 100) AS BIGINT) AS limit_cents, per.exposure_cents,
+       per.open_invoices
+FROM accounts a JOIN per ON a.account_id = per.account_id
+WHERE a.credit_limit IS NOT NULL AND per.exposure_cents > CAST(round(a.credit_limit * 100) AS BIGINT)
+"""
+
+
 def heavy_hitter_accounts_approx(spark: SparkSession, data_dir: str,
                                  share: float = 0.01) -> DataFrame:
     """Accounts holding at least ``share`` of all invoice rows with a known account.

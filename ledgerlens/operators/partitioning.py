@@ -1,0 +1,20 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions.
+
+    A few large, unsplittable input files give a few scan tasks; for
+    CPU-heavy per-row work (tokenising, Python helpers) a round-robin
+    repartition is cheaper than running on a handful of cores. Inputs that
+    already have enough partitions are returned unchanged, so large inputs
+    pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -111,3 +111,38 @@ def test_trailing_day_sum_and_runs(spark):
     runs = sorted((r["run_start"].day, r["run_end"].day, r["days"])
                   for r in date_runs(empty, ["ch"], "day").collect())
     assert runs == [(3, 3, 1), (5, 7, 3), (9, 9, 1)]
+
+
+def _brute_sessions(rows, gap):
+    out = {}
+    for key in {k for k, _ in rows}:
+        times = sorted(t for k, t in rows if k == key)
+        index, prev = 0, None
+        for t in times:
+            if prev is None or (t - prev).total_seconds() * 1e6 > gap:
+                index += 1
+            out.setdefault((key, index), []).append(t)
+            prev = t
+    return {k: (min(v), max(v), len(v)) for k, v in out.items()}
+
+
+def test_sessionize_matches_brute_force_with_hot_key(spark):
+    from ledgerlens.operators.sessions import sessionize
+    rnd = random.Random(9)
+    t0 = datetime.datetime(2024, 1, 1)
+    rows = []
+    for i in range(3000):
+        # one key holds most events; ties and exact 30-minute gaps included
+        key = 1 if i % 3 else rnd.randint(2, 20)
+        rows.append((key, t0 + datetime.timedelta(minutes=rnd.choice([0, 1, 5, 30, 31]) * (i // 7))))
+    rows += [(1, t0), (1, t0), (2, t0 + datetime.timedelta(minutes=30))]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out = sessionize(df, "k", "t", 30 * 60_000_000)
+        got = {(r["k"], r["s"]): (r["a"], r["b"], r["n"]) for r in out.groupBy(
+            "k", F.col("session_index").alias("s")).agg(
+            F.min("t").alias("a"), F.max("t").alias("b"), F.count(F.lit(1)).alias("n")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == _brute_sessions(rows, 30 * 60_000_000)

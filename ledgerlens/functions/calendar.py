@@ -27,14 +27,30 @@ def month_label(c: str | Column) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp's wall-clock time.
+
+    Built from the day number and the time fields, so no session time zone
+    (and no daylight-saving shift) enters the result.
+    """
+    c = _col(c)
+    day = F.unix_date(c.cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (day * MICROS_PER_DAY + F.hour(c).cast("bigint") * MICROS_PER_HOUR
+            + F.minute(c).cast("bigint") * 60_000_000
+            + (seconds * 1_000_000).cast("bigint"))
+
+
 def delay_micros(start: str | Column, end: str | Column) -> Column:
-    """Whole microseconds from ``start`` to ``end`` (negative if end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Whole microseconds from ``start`` to ``end`` (negative if end is earlier),
+    measured on the wall clock of zone-less timestamps."""
+    return wall_micros(end) - wall_micros(start)
 
 
 def months_between_starts(start: str | Column, end: str | Column) -> Column:
-    """Whole calendar months from month-start date ``start`` to ``end``."""
-    return F.timestamp_diff("MONTH", _col(start), _col(end)).cast("int")
+    """Whole calendar months from month-start date ``start`` to ``end`` (zone-free)."""
+    start, end = _col(start), _col(end)
+    return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)).cast("int")
 
 
 def date_spine(bounds: DataFrame, start: str, end: str, name: str, step: str = "day") -> DataFrame:

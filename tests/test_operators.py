@@ -146,3 +146,20 @@ def test_sessionize_matches_brute_force_with_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == _brute_sessions(rows, 30 * 60_000_000)
+
+
+def test_delays_ignore_session_time_zone(spark):
+    from ledgerlens.functions.calendar import delay_micros, months_between_starts
+    # 2024-03-10 02:30 does not exist in America/Los_Angeles (clocks skip an hour)
+    rows = [(datetime.datetime(2024, 3, 10, 1, 30), datetime.datetime(2024, 3, 10, 2, 30),
+             datetime.date(2023, 11, 1), datetime.date(2024, 3, 1))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz, m1 date, m2 date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(delay_micros("a", "b").alias("d"),
+                          months_between_starts("m1", "m2").alias("m")).first()
+            assert (r["d"], r["m"]) == (3_600_000_000, 4)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

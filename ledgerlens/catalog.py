@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import (documents, events, invoice_loads, invoice_quality,
                               invoice_reports, invoice_streams, invoice_trends, models, notes,
-                              orders)
+                              orders, receivables)
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,11 @@ REPORTS: dict[str, Report] = {
     "monthly_amount_forecast": Report(invoice_trends.monthly_amount_forecast),
     "invoice_daily_summary": Report(invoice_trends.invoice_daily_summary,
                                     invoice_trends.INVOICE_DAILY_SUMMARY_SQL),
+    # receivables
+    "invoice_aging_buckets": Report(receivables.invoice_aging_buckets,
+                                    receivables.INVOICE_AGING_BUCKETS_SQL),
+    "dispute_rate_by_segment_month": Report(receivables.dispute_rate_by_segment_month,
+                                            receivables.DISPUTE_RATE_BY_SEGMENT_MONTH_SQL),
     # models
     "account_behavior_clusters": Report(models.account_behavior_clusters),
     "invoice_dispute_classifier": Report(models.invoice_dispute_classifier),

@@ -18,12 +18,27 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are merged up to this size after each stage.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 1024 ** 3,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``.
+
+    Sized so that a full shuffle of the input gives partitions of about
+    ``target_bytes`` (sorted and spilled in a few passes by one task, and few
+    enough reducers to keep shuffle bookkeeping small); adaptive execution
+    merges the partitions of the far smaller shuffles that follow partial
+    aggregation. 100 TB gives about 100,000 partitions.
+    """
+    return max(minimum, -(-int(input_bytes) // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -307,11 +307,27 @@ FROM accounts GROUP BY segment
 """
 
 
+def name_keys(df: DataFrame, name_col: str, key_col: str = "name_key") -> DataFrame:
+    """``df`` with ``key_col``: the name after NFC, white-space clean-up and case folding.
+
+    ASCII-only names are keyed by JVM expressions (NFC changes nothing there
+    and case folding is lower-casing; white space is what Python's
+    ``str.split`` splits on, including the separators \\x1c to \\x1f); other
+    names go through a vectorised Python helper.
+    """
+    name = F.col(name_col)
+    is_ascii = ~name.rlike("[^\\x00-\\x7F]")
+    plain = df.where(name.isNull() | is_ascii).withColumn(
+        key_col, F.lower(F.trim(F.regexp_replace(name, "[\\s\\x1c-\\x1f]+", " "))))
+    other = df.where(~is_ascii).withColumn(key_col, fold_name_udf(name))
+    return plain.unionByName(other)
+
+
 def account_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts whose names match after Unicode NFC, white-space
     clean-up and full case folding."""
     acc = accounts(spark, data_dir).select("account_id", "account_name")
-    keyed = acc.withColumn("name_key", fold_name_udf(F.col("account_name")))
+    keyed = name_keys(acc, "account_name")
     return (keyed.groupBy("name_key")
                  .agg(F.count(F.lit(1)).alias("account_count"),
                       F.count_distinct("account_name").alias("raw_variants"),

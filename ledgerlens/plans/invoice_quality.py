@@ -14,6 +14,7 @@ from ledgerlens.functions.calendar import month_start
 from ledgerlens.functions.money import is_amount
 from ledgerlens.functions.strings import clean_code
 from ledgerlens.functions.text import fold_name_udf
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.versions import exact_copies, version_extremes
 from ledgerlens.plans.common import (CHANNELS, INVOICE_COLUMNS, SEGMENTS, STATUSES, accounts,
@@ -21,6 +22,9 @@ from ledgerlens.plans.common import (CHANNELS, INVOICE_COLUMNS, SEGMENTS, STATUS
 
 # ---------------------------------------------------------------- rule checks
 
+# Account ids broadcast for the lookup up to this many (about 8 bytes each).
+KNOWN_ID_BROADCAST_ROWS = 5_000_000
+
 RULES = ["null_account", "unknown_account", "null_issued", "bad_amount", "bad_channel",
          "bad_status"]
 
@@ -28,11 +32,14 @@ RULES = ["null_account", "unknown_account", "null_issued", "bad_amount", "bad_ch
 def check_invoice_rows(inv: DataFrame, acc: DataFrame) -> DataFrame:
     """Invoice rows with ``failed_rules``: the names of the rules each row breaks.
 
-    The account lookup is a left join on account_id; adaptive execution splits
-    the partition of a hot account across tasks.
+    The account lookup is a left join on account_id. When the account ids are
+    few enough (counted first) they are broadcast, so invoice rows never move
+    and a hot account costs nothing extra; otherwise adaptive execution splits
+    the hot account's partition across tasks.
     """
-    known = acc.select(F.col("account_id").alias("__known_id")).where(
-        F.col("__known_id").isNotNull()).dropDuplicates()
+    known = broadcast_if_small(
+        acc.select(F.col("account_id").alias("__known_id")).where(
+            F.col("__known_id").isNotNull()).dropDuplicates(), KNOWN_ID_BROADCAST_ROWS)
     rows = inv.join(known, inv["account_id"] == known["__known_id"], "left")
     checks = [
         ("null_account", F.col("account_id").isNull()),

@@ -120,6 +120,9 @@ REPORTS: dict[str, Report] = {
                                     receivables.INVOICE_AGING_BUCKETS_SQL),
     "dispute_rate_by_segment_month": Report(receivables.dispute_rate_by_segment_month,
                                             receivables.DISPUTE_RATE_BY_SEGMENT_MONTH_SQL),
+    "credit_note_offsets": Report(receivables.credit_note_offsets,
+                                  receivables.CREDIT_NOTE_OFFSETS_SQL),
+    "account_dormancy": Report(receivables.account_dormancy, receivables.ACCOUNT_DORMANCY_SQL),
     # models
     "account_behavior_clusters": Report(models.account_behavior_clusters),
     "invoice_dispute_classifier": Report(models.invoice_dispute_classifier),

@@ -123,6 +123,7 @@ REPORTS: dict[str, Report] = {
     "credit_note_offsets": Report(receivables.credit_note_offsets,
                                   receivables.CREDIT_NOTE_OFFSETS_SQL),
     "account_dormancy": Report(receivables.account_dormancy, receivables.ACCOUNT_DORMANCY_SQL),
+    "channel_mix_shift": Report(receivables.channel_mix_shift, receivables.CHANNEL_MIX_SHIFT_SQL),
     # models
     "account_behavior_clusters": Report(models.account_behavior_clusters),
     "invoice_dispute_classifier": Report(models.invoice_dispute_classifier),

@@ -24,10 +24,11 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     joined = left.join(r, reduce(lambda a, b: a & b, conds), how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
-    if how in ("right", "right_outer", "full", "outer", "full_outer"):
-        for k in keys:
-            joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}"))) \
-                if how in ("full", "outer", "full_outer") else joined.withColumn(k, F.col(f"__r_{k}"))
+    for k in keys:
+        if how in ("right", "right_outer"):
+            joined = joined.withColumn(k, F.col(f"__r_{k}"))
+        elif how in ("full", "outer", "full_outer"):
+            joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}")))
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 

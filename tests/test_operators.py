@@ -163,3 +163,16 @@ def test_delays_ignore_session_time_zone(spark):
             assert (r["d"], r["m"]) == (3_600_000_000, 4)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_join_on_keys_matches_null_keys(spark):
+    from ledgerlens.operators.joins import join_on_keys
+    left = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "k string, x int")
+    right = spark.createDataFrame([(None, 10), ("a", 20), ("c", 30)], "k string, y int")
+    inner = sorted((r["k"] or "", r["x"], r["y"]) for r in join_on_keys(left, right, ["k"]).collect())
+    assert inner == [("", 1, 10), ("a", 2, 20)]
+    full = sorted((r["k"] or "", r["x"] or 0, r["y"] or 0)
+                  for r in join_on_keys(left, right, ["k"], "full_outer").collect())
+    assert full == [("", 1, 10), ("a", 2, 20), ("b", 3, 0), ("c", 0, 30)]
+    right_only = sorted(r["k"] or "" for r in join_on_keys(left, right, ["k"], "right").collect())
+    assert right_only == ["", "a", "c"]

@@ -14,7 +14,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("data_dir")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--out", help="write the result as Parquet to this folder")
+    run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = REPORTS[args.name].job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import invoice_reports
 from ledgerlens.plans.invoice_trends import monthly_amount_forecast
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import SCHEMAS, read_table
 
 
 def _amounts_by_channel(spark, data_dir):
@@ -98,3 +101,26 @@ def test_forecast_extends_history(spark, sf001):
         assert [r["step"] for r in rows] == [1, 2, 3]
         assert all(r["lower_cents"] <= r["forecast_cents"] <= r["upper_cents"] for r in rows)
         assert all(np.isfinite(r["forecast_cents"]) for r in rows)
+
+
+def test_forecast_recovers_held_out_months_of_a_line(spark, scratch_dir):
+    # Made-up invoices: one per month and channel; monthly cents follow a line.
+    def cents_at(k, ch):
+        return (100_00 + 25_00 * k) if ch == "web" else (500_00 - 10_00 * k)
+
+    rows, next_id = [], 1
+    for k in range(24):
+        day = datetime.datetime(2023 + k // 12, k % 12 + 1, 15, 12, 0)
+        for ch in ["web", "store"]:
+            rows.append((next_id, 1, day, day, ch, "paid", cents_at(k, ch) / 100, None))
+            next_id += 1
+    held_out = 3
+    history = [r for r in rows if (r[2].year - 2023) * 12 + r[2].month - 1 < 24 - held_out]
+    spark.createDataFrame(history, SCHEMAS["invoices"]).write.parquet(
+        os.path.join(scratch_dir, "invoices.parquet"))
+    out = monthly_amount_forecast(spark, scratch_dir, horizon=held_out).collect()
+    assert len(out) == 2 * held_out
+    for r in out:
+        k = 24 - held_out + r["step"] - 1
+        assert r["forecast_cents"] == pytest.approx(cents_at(k, r["channel"]), abs=1e-6)
+        assert r["month"] == datetime.date(2023 + k // 12, k % 12 + 1, 1)

@@ -87,8 +87,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        folder = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        # A local session without the setting: checkpoint to a fresh scratch
+        # folder (the setting itself cannot change once the session runs).
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+        folder = spark.sparkContext.getCheckpointDir()
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(folder)

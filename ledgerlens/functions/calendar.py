@@ -6,7 +6,7 @@ on wall-clock values and is independent of the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -41,9 +41,29 @@ def wall_micros(c: str | Column) -> Column:
             + (seconds * 1_000_000).cast("bigint"))
 
 
+# Session zones without daylight saving or offset changes.
+STEADY_ZONES = {"UTC", "GMT", "Z", "Etc/UTC", "Etc/GMT", "+00:00", "-00:00", "UCT", "Universal",
+                "Zulu"}
+
+
+def _session_zone_is_steady() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.session.timeZone", "") in STEADY_ZONES
+
+
 def delay_micros(start: str | Column, end: str | Column) -> Column:
     """Whole microseconds from ``start`` to ``end`` (negative if end is earlier),
-    measured on the wall clock of zone-less timestamps."""
+    measured on the wall clock of zone-less timestamps.
+
+    Spark's ``timestamp_diff`` goes through the session time zone, which is
+    exact only where that zone has no clock changes; it is used then (it is
+    cheaper), and the zone-free field arithmetic otherwise. The zone is fixed
+    when the plan is analysed, so the choice matches the plan's zone.
+    """
+    if _session_zone_is_steady():
+        return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return wall_micros(end) - wall_micros(start)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -29,3 +31,9 @@ class FtrlWeights:
 
 def sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0)))
+
+
+def training_order(n: int, least: int = 20_000) -> Iterator[int]:
+    """Row numbers in a new random order for each pass: two passes, more if that is under ``least`` rows."""
+    for epoch in range(min(max(2, -(-least // max(n, 1))), 40)):
+        yield from np.random.default_rng(epoch).permutation(n)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.features import hashed_features, labelled_sample
-from ledgerlens.llm.ftrl import FtrlWeights, sigmoid
+from ledgerlens.llm.ftrl import FtrlWeights, sigmoid, training_order
 from ledgerlens.session import table_path
 
 BITS = 18
@@ -39,18 +39,17 @@ class QualityModel:
         return np.concatenate([np.zeros(0), *parts])
 
 
-def fit(texts: pa.Array, good: np.ndarray, epochs: int = 2, alpha: float = 0.5) -> QualityModel:
-    """Train on texts labelled good (1) or poor (0), in a shuffled order in each epoch."""
+def fit(texts: pa.Array, good: np.ndarray, alpha: float = 0.5) -> QualityModel:
+    """Train on texts labelled good (1) or poor (0)."""
     rows = [row for f in hashed_features(texts, BITS, ORDER, unit_length=True) for row in f.rows()]
     # The last coordinate is the intercept.
     learner = FtrlWeights((1 << BITS) + 1, alpha)
     rows = [(np.append(buckets, 1 << BITS), np.append(values, 1.0)) for buckets, values in rows]
-    for epoch in range(epochs):
-        for i in np.random.default_rng(epoch).permutation(len(rows)):
-            buckets, values = rows[i]
-            weights = learner.at(buckets)
-            error = sigmoid((weights * values).sum()) - good[i]
-            learner.update(buckets, weights, error * values)
+    for i in training_order(len(rows)):
+        buckets, values = rows[i]
+        weights = learner.at(buckets)
+        error = sigmoid((weights * values).sum()) - good[i]
+        learner.update(buckets, weights, error * values)
     weights = learner.at(slice(None))
     return QualityModel(weights[:-1], float(weights[-1]))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.features import Features, hashed_features, labelled_sample
-from ledgerlens.llm.ftrl import FtrlWeights, sigmoid
+from ledgerlens.llm.ftrl import FtrlWeights, sigmoid, training_order
 from ledgerlens.session import table_path
 
 BITS = 20
@@ -25,7 +25,7 @@ GRADES = 3
 #: Features whose chi-square statistic against the label is lower get no weight.
 MIN_CHI_SQUARE = 20.0
 #: At most so many labelled documents are used for training.
-MAX_TRAIN_DOCS = 20_000
+MAX_TRAIN_DOCS = 10_000
 
 
 def text_features(texts: pa.Array):
@@ -77,7 +77,7 @@ def best_cutoff(chances: np.ndarray, toxic: np.ndarray) -> float:
     return float(np.median(cuts[errors == errors.min()]))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 4, alpha: float = 0.1) -> SeverityModel:
+def fit(texts: pa.Array, toxic: np.ndarray, alpha: float = 0.1) -> SeverityModel:
     """Train on texts labelled toxic (1) or clean (0)."""
     rows = [row for f in text_features(texts) for row in f.rows()]
     lean = informative(rows, toxic)
@@ -85,21 +85,19 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 4, alpha: float = 0.1)
     rows = [(b[lean[b] != 0], v[lean[b] != 0]) for b, v in rows]
     learner = FtrlWeights(1 << BITS, alpha, l1=1.0)
     thresholds = np.arange(2.0, GRADES + 2)
-    for epoch in range(epochs):
-        step = 0.05 / (1 + epoch)
-        for i in np.random.default_rng(epoch).permutation(len(rows)):
-            buckets, values = rows[i]
-            weights = learner.at(buckets)
-            # Chances of staying below each threshold, and of the grade itself.
-            below = np.concatenate([[0.0], sigmoid(thresholds - (weights * values).sum()), [1.0]])
-            low, high = below[grades[i]], below[grades[i] + 1]
-            learner.update(buckets, weights, (1.0 - low - high) * values)
-            chance = max(high - low, 1e-9)
-            if grades[i] < GRADES:
-                thresholds[grades[i]] += step * min(high * (1 - high) / chance, 1.0)
-            if grades[i] > 0:
-                thresholds[grades[i] - 1] -= step * min(low * (1 - low) / chance, 1.0)
-            thresholds = np.maximum.accumulate(thresholds)
+    for done, i in enumerate(training_order(len(rows), 40_000)):
+        buckets, values = rows[i]
+        weights = learner.at(buckets)
+        # Chances of staying below each threshold, and of the grade itself.
+        below = np.concatenate([[0.0], sigmoid(thresholds - (weights * values).sum()), [1.0]])
+        low, high = below[grades[i]], below[grades[i] + 1]
+        learner.update(buckets, weights, (1.0 - low - high) * values)
+        chance, step = max(high - low, 1e-9), 0.05 / (1 + done / 10_000)
+        if grades[i] < GRADES:
+            thresholds[grades[i]] += step * min(high * (1 - high) / chance, 1.0)
+        if grades[i] > 0:
+            thresholds[grades[i] - 1] -= step * min(low * (1 - low) / chance, 1.0)
+        thresholds = np.maximum.accumulate(thresholds)
     weights = learner.at(slice(None))
     levels = np.array([(weights[b] * v).sum() for b, v in rows])
     return SeverityModel(weights, thresholds, best_cutoff(sigmoid(levels - thresholds[0]), toxic))

@@ -22,6 +22,8 @@ BITS = 18
 ORDER = 2
 #: At most so many labelled documents are used for training.
 MAX_TRAIN_DOCS = 10_000
+#: Poor documents are rarer, so each counts as so many in training.
+POOR_WEIGHT = 3.0
 #: Documents with a lower score are rejected.
 THRESHOLD = 0.3
 
@@ -49,6 +51,7 @@ def fit(texts: pa.Array, good: np.ndarray, alpha: float = 0.5) -> QualityModel:
         buckets, values = rows[i]
         weights = learner.at(buckets)
         error = sigmoid((weights * values).sum()) - good[i]
+        error *= 1.0 if good[i] else POOR_WEIGHT
         learner.update(buckets, weights, error * values)
     weights = learner.at(slice(None))
     return QualityModel(weights[:-1], float(weights[-1]))

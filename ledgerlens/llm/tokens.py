@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Chunks kept per worker, and their greatest length.
-MAX_CHUNKS = 700_000
+MAX_CHUNKS = 1_200_000
 MAX_CHUNK_CHARS = 48
 
 _INNER_SPACE = re.compile(r"\s \s|\0")
+_SPACE_RUN = re.compile(r"\s\s")
 #: Characters before this one have long been letters or not in every Unicode version.
 _SETTLED = "ɐ"
 
@@ -43,21 +45,22 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         # Texts that hold the vocabulary's special strings need the whole tokenizer.
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        before = self.tokenizer.pre_tokenizer
+        before, self.tokenize = self.tokenizer.pre_tokenizer, self.tokenizer.model.tokenize
         self.by_chunk = (self.tokenizer.normalizer is None and type(before).__name__ == "ByteLevel"
                          and not before.add_prefix_space and before.use_regex)
         self.letters = _byte_letters()
 
     def _ids(self, chunk: str) -> bytes:
         word = chunk[1:] if chunk[0] == " " else chunk
-        if word.isalpha() and (word.isascii() or max(word) < _SETTLED):
-            pieces = [chunk.encode().decode("latin-1").translate(self.letters)]
-        elif word[-1:] in (",", ".") and word[:-1].isalpha() and word.isascii():
-            return self[chunk[:-1]] + self[chunk[-1]]
+        settled = word.isascii() or max(word) < _SETTLED
+        if settled and word.isalpha():
+            pieces = [chunk.translate(self.letters) if chunk.isascii()
+                      else chunk.encode().decode("latin-1").translate(self.letters)]
+        elif settled and word[:-1].isalpha() and word[-1] in ",.;:!?|":
+            return self[chunk[:-1]] + self[word[-1]]
         else:
             pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
-        tokenize = self.tokenizer.model.tokenize
-        return np.array([t.id for piece in pieces for t in tokenize(piece)], "<u4").tobytes()
+        return array("I", [t.id for piece in pieces for t in self.tokenize(piece)]).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self._ids(chunk)
@@ -70,7 +73,11 @@ class Encoder(dict):
         if not text:
             return b""
         if self.by_chunk and not _INNER_SPACE.search(text) and not any(s in text for s in self.specials):
-            return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+            chunks = text.replace(" ", "\0 ")
+            if not _SPACE_RUN.search(text):
+                # A line break between two other characters is a piece of its own.
+                chunks = chunks.replace("\n", "\0\n\0")
+            return b"".join(map(self.__getitem__, chunks.split("\0")))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

@@ -32,15 +32,14 @@ def components(edges: DataFrame) -> DataFrame:
     rows as there are links, and the number of rounds grows with the logarithm of the
     largest component.
     """
-    edges = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .distinct(), "links")
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    before = None
     while True:
-        stars = saved(_small_star(_large_star(edges).distinct()).distinct(), "stars")
-        # Done when every node links to one root only, and no root links on.
-        chained = stars.join(stars.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        repeated = stars.groupBy("a").count().where("count > 1")
-        if chained.isEmpty() and repeated.isEmpty():
+        edges = saved(_small_star(_large_star(edges)).distinct(), "links")
+        # Rounds end when the links, counted and hashed, stay the same.
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
             break
-        edges = stars
-    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+        before = now
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)

@@ -5,9 +5,11 @@ keeps the smallest and the greatest value, so one evaluation gives two samples o
 the set. Documents that agree in a whole band of values are candidates, and a link
 needs the exact similarity of the full sets.
 
-Work per group stays linear: exact copies are one member of a band's bucket, members
-are first compared with one other member each, and later comparisons skip documents
-that are already connected.
+Work per group stays near linear: exact copies are one member of a band's bucket, and
+members are first compared with one or a few others, which connects most groups. Members
+that still share a bucket with other groups are then dealt out by their rarest shingles:
+two sets as similar as a link asks must share one of those, so texts that only have a
+common passage never meet.
 """
 
 from __future__ import annotations
@@ -30,8 +32,6 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 #: 28 bands of 6 values miss a pair of similarity 0.85 about twice in a million times.
 BANDS, BAND_VALUES = 28, 6
-#: Members of a bucket that one round compares with all others.
-PIVOTS = 8
 #: Stand-ins for null ids start here, above every real id.
 NO_ID = 1 << 62
 
@@ -127,10 +127,50 @@ def _in_several(members: DataFrame) -> DataFrame:
     return members.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
-def _with_roots(members: DataFrame, links: DataFrame) -> DataFrame:
-    roots = components(links)
-    return (members.drop("root").join(roots, members["node"] == roots["node"], "left")
-            .select("bucket", members["node"], "n", F.coalesce("root", members["node"]).alias("root")))
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return (members.drop("root").join(roots, "node", "left")
+            .select("bucket", "node", "n", F.coalesce("root", "node").alias("root")))
+
+
+def _compare(members: DataFrame, roots: DataFrame, tested: DataFrame, sets: DataFrame,
+             count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare the first ``count`` members of each bucket with all others that they are not connected with.
+
+    Returns the members that still share a bucket with another component, the new roots
+    and all tested pairs.
+    """
+    order = Window.partitionBy("bucket").orderBy("node")
+    pivots = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+              .select("bucket", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root")))
+    pairs = (members.join(pivots, "bucket").where("node > b and root != b_root")
+             .where(F.least("n", "b_n") * 100 >= F.greatest("n", "b_n") * MIN_PERCENT)
+             .select(F.col("node").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
+    pairs = saved(pairs, "pairs")
+    # Known components go on as one link per document.
+    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = saved(components(known.union(_linked(pairs, sets))), "roots")
+    rest = members.join(pivots.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "left_anti")
+    return saved(_in_several(_with_roots(rest, roots)), "buckets"), roots, tested.union(pairs)
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Buckets of the members by each of their rarest shingles.
+
+    Similar sets differ in few elements, so among the rarest MIN_PERCENT-complement of one
+    set's elements, plus one, the other has at least one that is among its own rarest.
+    """
+    def unpack(items: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(x.as_buffer(), np.int64) for x in items], pa.list_(pa.int64()))
+
+    nodes = members.select("node").distinct()
+    items = saved(sets.join(nodes, "node", "left_semi").dropDuplicates(["node", "items"])
+                  .select("node", (F.octet_length("items") / 8).cast("bigint").alias("n"),
+                          F.explode(F.arrow_udf(unpack, "array<bigint>")("items")).alias("bucket")), "shingles")
+    counts = items.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
+    rarest = Window.partitionBy("node", "n").orderBy(F.coalesce("uses", F.lit(1)), "bucket")
+    return (items.join(counts, "bucket", "left").withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1)
+            .where("uses > 1").select("bucket", "node", "n"))
 
 
 def _doc_key() -> Column:
@@ -166,23 +206,16 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     # First each member meets one other, the smallest of all its buckets.
     tested = saved(members.where("pivot < node").groupBy("node").agg(F.min("pivot").alias("b"))
                    .select(F.col("node").alias("a"), "b"), "pairs")
-    links = saved(copies.union(_linked(tested, sets)), "links")
-    members = saved(_in_several(_with_roots(members.select("bucket", "node", "n"), links)), "buckets")
+    roots = saved(components(copies.union(_linked(tested, sets))), "roots")
+    members = saved(_in_several(_with_roots(members.select("bucket", "node", "n"), roots)), "buckets")
+    members, roots, tested = _compare(members, roots, tested, sets, 1)
+    if not members.isEmpty():
+        members = saved(_in_several(_with_roots(_rare_shingles(members, sets), roots)), "buckets")
+    pivots = 1
     while not members.isEmpty():
-        # Then a few members of each bucket meet all others that are not yet connected with them.
-        order = Window.partitionBy("bucket").orderBy("node")
-        pivots = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
-                  .select("bucket", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root")))
-        pairs = (members.join(pivots, "bucket").where("node > b and root != b_root")
-                 .where(F.least("n", "b_n") * 100 >= F.greatest("n", "b_n") * MIN_PERCENT)
-                 .select(F.col("node").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
-        pairs = saved(pairs, "pairs")
-        tested = tested.union(pairs)
-        links = saved(links.union(_linked(pairs, sets)), "links")
-        rest = members.join(pivots.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "left_anti")
-        members = saved(_in_several(_with_roots(rest, links)), "buckets")
-
-    roots = components(links)
+        members, roots, tested = _compare(members, roots, tested, sets, pivots)
+        pivots *= 16
+
     return (sketches.join(roots, sketches["doc_key"] == roots["node"], "left")
             .select("doc_key", "n_shingles", F.coalesce("root", "doc_key").alias("root")))
 

@@ -30,18 +30,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
         elif how in ("full", "outer", "full_outer"):
             joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}")))
     return joined.drop(*[f"__r_{k}" for k in keys])
-
-
-# Largest small side, in rows, that a plan broadcasts after counting it.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count is an action, so use this only on small derived tables whose
-    inputs are already materialised (for example, after a checkpoint). Above
-    the limit the join is left to the planner and adaptive execution, which
-    splits skewed partitions.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -30,13 +30,12 @@ def territories(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "territories")
 
 
-def version_order() -> list[Column]:
+def version_order() -> list[str | Column]:
     """Which of an invoice's rows is later: loaded_at, then amount (null and NaN
     lowest), status, channel and note; the remaining columns only make the
     order total so the pick is reproducible."""
-    return [F.col("loaded_at"), nan_as_null(F.col("amount")), F.col("status"),
-            F.col("channel"), F.col("note"), F.col("account_id"), F.col("issued_at"),
-            F.isnan(F.col("amount"))]
+    return ["loaded_at", nan_as_null(F.col("amount")), "status", "channel", "note", "account_id",
+            "issued_at", F.isnan(F.col("amount"))]
 
 
 def unpack(struct_col: str, columns: list[str], prefix: str = "") -> list[Column]:

@@ -14,17 +14,14 @@ from ledgerlens.functions.calendar import month_start
 from ledgerlens.functions.money import is_amount
 from ledgerlens.functions.strings import clean_code
 from ledgerlens.functions.text import fold_name_udf
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.versions import exact_copies, version_extremes
+from ledgerlens.session import run_folder
 from ledgerlens.plans.common import (CHANNELS, INVOICE_COLUMNS, SEGMENTS, STATUSES, accounts,
                                      invoices, territories, unpack, version_order)
 
 # ---------------------------------------------------------------- rule checks
 
-# Account ids broadcast for the lookup up to this many (about 8 bytes each).
-KNOWN_ID_BROADCAST_ROWS = 5_000_000
-
 RULES = ["null_account", "unknown_account", "null_issued", "bad_amount", "bad_channel",
          "bad_status"]
 
@@ -32,14 +29,12 @@ RULES = ["null_account", "unknown_account", "null_issued", "bad_amount", "bad_ch
 def check_invoice_rows(inv: DataFrame, acc: DataFrame) -> DataFrame:
     """Invoice rows with ``failed_rules``: the names of the rules each row breaks.
 
-    The account lookup is a left join on account_id. When the account ids are
-    few enough (counted first) they are broadcast, so invoice rows never move
-    and a hot account costs nothing extra; otherwise adaptive execution splits
-    the hot account's partition across tasks.
+    The account lookup is a left join on account_id; adaptive execution
+    broadcasts the ids when they turn out small and otherwise splits a hot
+    account's partition across tasks.
     """
-    known = broadcast_if_small(
-        acc.select(F.col("account_id").alias("__known_id")).where(
-            F.col("__known_id").isNotNull()).dropDuplicates(), KNOWN_ID_BROADCAST_ROWS)
+    known = acc.select(F.col("account_id").alias("__known_id")).where(
+        F.col("__known_id").isNotNull()).dropDuplicates()
     rows = inv.join(known, inv["account_id"] == known["__known_id"], "left")
     checks = [
         ("null_account", F.col("account_id").isNull()),
@@ -160,12 +155,15 @@ def current_invoices(inv: DataFrame) -> DataFrame:
     collapsed, with ``version_count`` distinct rows seen for the id."""
     ext = version_extremes(inv.select(*INVOICE_COLUMNS), "invoice_id", version_order(),
                            want_first=False)
-    return ext.select(*unpack("last", INVOICE_COLUMNS), "version_count")
+    return ext.select("invoice_id", *unpack("last", INVOICE_COLUMNS[1:]), "version_count")
 
 
-def invoice_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per invoice id (see :func:`current_invoices`)."""
-    return current_invoices(invoices(spark, data_dir))
+def invoice_current_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the current row per invoice id (see :func:`current_invoices`) to a new
+    ``table`` folder and return the written rows."""
+    table = table or run_folder(spark, "invoice_current_state")
+    current_invoices(invoices(spark, data_dir)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 INVOICE_CURRENT_STATE_SQL = """

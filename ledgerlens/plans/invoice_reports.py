@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import delay_micros, MICROS_PER_HOUR, month_label, month_start
 from ledgerlens.functions.money import cents, count_amounts, is_amount, sum_cents
 from ledgerlens.functions.strings import clean_code
-from ledgerlens.operators.joins import broadcast_if_small, join_on_keys
+from ledgerlens.operators.joins import join_on_keys
 from ledgerlens.operators.ordered import ranked_running_sum, top_n_per_group
 from ledgerlens.operators.quantiles import exact_quantiles, with_exact_quantiles
 from ledgerlens.plans.common import CHANNELS, accounts, invoices, territories
@@ -283,9 +283,7 @@ def amount_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     fences = q.select("channel",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__low"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__high"))
-    # One fence row per channel: broadcast once a count shows the table is small.
-    rows = join_on_keys(inv.where(is_amount("amount")), broadcast_if_small(fences), ["channel"],
-                        "inner")
+    rows = join_on_keys(inv.where(is_amount("amount")), fences, ["channel"], "inner")
     side = (F.when(F.col("amount") < F.col("__low"), F.lit("low"))
              .when(F.col("amount") > F.col("__high"), F.lit("high")))
     return (rows.withColumn("side", side).where(F.col("side").isNotNull())
@@ -533,6 +531,12 @@ def distinct_accounts_approx(spark: SparkSession, data_dir: str, lg_config_k: in
 
 def invoice_stratified_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                               seed: int = 17) -> DataFrame:
-    """Bernoulli sample: every row kept independently with ``fraction``,
-    the same for every channel, reproducible for a fixed seed and input."""
-    return invoices(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: every row kept independently with ``fraction``, the same
+    for every channel.
+
+    A row is kept by a hash of its place in its file, so a fixed seed gives the
+    same sample however the files are split into tasks.
+    """
+    inv = invoices(spark, data_dir)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return inv.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).select(*inv.columns)

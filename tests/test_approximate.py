@@ -92,6 +92,28 @@ def test_stratified_sample_size_and_rows(spark, odd):
         assert abs(kept_channel.get(ch, 0) - 0.01 * n) <= bound
 
 
+def test_stratified_sample_does_not_depend_on_file_splits(spark, sf001):
+    samples = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(repr, invoice_reports.invoice_stratified_sample(spark, sf001).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] != []
+
+
+@pytest.mark.parametrize("months", [12, 18, 24])
+def test_forecast_band_has_width_for_noisy_months(spark, scratch_dir, months):
+    # Made-up invoices whose monthly amounts vary at random.
+    noise = np.random.default_rng(months)
+    rows = []
+    for k in range(months):
+        day = datetime.datetime(2022 + k // 12, k % 12 + 1, 15)
+        rows.append((k, 1, day, day, "web", "paid", float(round(noise.uniform(100, 900), 2)), None))
+    spark.createDataFrame(rows, SCHEMAS["invoices"]).write.parquet(os.path.join(scratch_dir, "invoices.parquet"))
+    for r in monthly_amount_forecast(spark, scratch_dir).collect():
+        assert r["upper_cents"] - r["lower_cents"] > 100_00
+
+
 def test_forecast_extends_history(spark, sf001):
     out = monthly_amount_forecast(spark, sf001).collect()
     channels = {r["channel"] for r in out}

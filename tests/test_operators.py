@@ -16,6 +16,7 @@ from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.series import date_runs, trailing_day_sum
 from ledgerlens.operators.versions import version_extremes
+from ledgerlens.plans.events import parse_k
 
 
 def test_ranked_running_sum_matches_sorted_prefix_sums(spark):
@@ -176,3 +177,13 @@ def test_join_on_keys_matches_null_keys(spark):
     assert full == [("", 1, 10), ("a", 2, 20), ("b", 3, 0), ("c", 0, 30)]
     right_only = sorted(r["k"] or "" for r in join_on_keys(left, right, ["k"], "right").collect())
     assert right_only == ["", "a", "c"]
+
+
+def test_parse_k_takes_whole_objects_only(spark):
+    # Made-up event properties, some deliberately broken.
+    texts = {'{"k": 1}': 1, ' {"k": 2} ': 2, '{"k": 1} junk': None, '{"k": 1}{"k": 2}': None,
+             '{"k": 1}]': None, '{"k": 1}]}': None, '{"k": 1},': None, '[{"k": 1}]': None,
+             '{"k": "1"}': None, '{"k": 1.5}': None, '{"j": 1}': None, '{}': None, '': None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "props string")
+    got = {r["props"]: r["k"] for r in df.select("props", parse_k(F.col("props")).alias("k")).collect()}
+    assert got == texts

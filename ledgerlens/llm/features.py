@@ -62,7 +62,7 @@ def hashed_features(texts: pa.Array, bits: int, order: int, unit_length: bool,
             squares = np.concatenate([[0.0], np.cumsum(values * values)])
             norms = np.sqrt(squares[bounds[1:]] - squares[bounds[:-1]])
             values = values / np.repeat(norms, np.diff(bounds))
-        yield Features(bounds, (found & np.uint64((1 << bits) - 1)).astype(np.int64), values)
+        yield Features(bounds, (found & np.uint64((1 << bits) - 1)).astype(np.int32), values.astype(np.float32))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: int) -> DataFrame:

@@ -44,17 +44,15 @@ class QualityModel:
 def fit(texts: pa.Array, good: np.ndarray, alpha: float = 0.5) -> QualityModel:
     """Train on texts labelled good (1) or poor (0)."""
     rows = [row for f in hashed_features(texts, BITS, ORDER, unit_length=True) for row in f.rows()]
-    # The last coordinate is the intercept.
-    learner = FtrlWeights((1 << BITS) + 1, alpha)
-    rows = [(np.append(buckets, 1 << BITS), np.append(values, 1.0)) for buckets, values in rows]
+    learner, intercept = FtrlWeights(1 << BITS, alpha), FtrlWeights(1, alpha)
     for i in training_order(len(rows)):
         buckets, values = rows[i]
-        weights = learner.at(buckets)
-        error = sigmoid((weights * values).sum()) - good[i]
+        weights, base = learner.at(buckets), intercept.at(slice(None))
+        error = sigmoid((weights * values).sum() + base) - good[i]
         error *= 1.0 if good[i] else POOR_WEIGHT
         learner.update(buckets, weights, error * values)
-    weights = learner.at(slice(None))
-    return QualityModel(weights[:-1], float(weights[-1]))
+        intercept.update(slice(None), base, error)
+    return QualityModel(learner.at(slice(None)), float(intercept.at(slice(None))[0]))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> QualityModel:

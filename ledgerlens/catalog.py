@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import (documents, events, invoice_loads, invoice_quality,
+from ledgerlens.plans import (audits, documents, events, invoice_loads, invoice_quality,
                               invoice_reports, invoice_streams, invoice_trends, models, notes,
                               orders, receivables)
 
@@ -124,6 +124,14 @@ REPORTS: dict[str, Report] = {
                                   receivables.CREDIT_NOTE_OFFSETS_SQL),
     "account_dormancy": Report(receivables.account_dormancy, receivables.ACCOUNT_DORMANCY_SQL),
     "channel_mix_shift": Report(receivables.channel_mix_shift, receivables.CHANNEL_MIX_SHIFT_SQL),
+    # audits
+    "account_rfm_scores": Report(audits.account_rfm_scores, audits.ACCOUNT_RFM_SCORES_SQL),
+    "load_volume_anomalies": Report(audits.load_volume_anomalies, audits.LOAD_VOLUME_ANOMALIES_SQL),
+    "payment_delay_by_segment": Report(audits.payment_delay_by_segment, audits.PAYMENT_DELAY_BY_SEGMENT_SQL),
+    "possible_double_billing": Report(audits.possible_double_billing, audits.POSSIBLE_DOUBLE_BILLING_SQL),
+    "month_close_restatement": Report(audits.month_close_restatement, audits.MONTH_CLOSE_RESTATEMENT_SQL),
+    "receivables_rollforward": Report(audits.receivables_rollforward, audits.RECEIVABLES_ROLLFORWARD_SQL),
+    "parts_ordered_together": Report(audits.parts_ordered_together, audits.PARTS_ORDERED_TOGETHER_SQL),
     # models
     "account_behavior_clusters": Report(models.account_behavior_clusters),
     "invoice_dispute_classifier": Report(models.invoice_dispute_classifier),

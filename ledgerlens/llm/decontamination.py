@@ -5,10 +5,16 @@ of all passages gives a small space in which a passage and its paraphrase lie cl
 together. Windows of each document are compared with the benchmark by cosine in that
 space, and each candidate is then checked word by word: the longest common subsequence
 must cover most of the item, its last part (the answer) included.
+
+A few changed words can turn a short window's vector away, so places that hold enough of
+an item's rarest words are checked too. A match leaves out few of the item's words and
+so cannot do without those: none whose words stand close together is missed. Very short
+items must be there word for word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,6 +38,14 @@ MIN_COSINE = 0.7
 MIN_SHARED = 0.6
 #: Least share of an item's words, and of those of its last quarter, in the common subsequence.
 MIN_COVER, MIN_ANSWER = 0.7, 0.5
+#: Words stand close together in a stretch of up to so many times the item's length.
+STRETCH = 1.5
+#: Items of fewer words are everyday phrases and are only looked for in the latent space.
+MIN_ITEM_WORDS = 3
+#: Parts of items of fewer words turn up by chance, so such an item's rare words only lead to all of it.
+MIN_PART_WORDS = 8
+#: A place is checked if it has so many of an item's rarest words, as a share of the item's length.
+RARE_SHARE = 0.15
 #: Benchmark items that one pass over the documents looks for.
 ITEMS_PER_PASS = 5_000
 
@@ -127,6 +141,72 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return used
 
 
+@dataclass
+class RareWords:
+    """The rarest words of all items, and how many of them a match has at least.
+
+    A match lacks at most n - needed of an item's n words, so of the n - needed + k rarest
+    it has k or more.
+    """
+
+    words: np.ndarray  # sorted hashes
+    maybe: np.ndarray  # by a hash's first bits: whether a word may be among them
+    firsts: np.ndarray  # by word: its part of ``owners``
+    owners: np.ndarray
+    least: np.ndarray  # by item: k
+    share: np.ndarray  # by item: needed / n
+    stretch: np.ndarray  # by item: words that a match may span
+
+    @classmethod
+    def of(cls, items: list[np.ndarray], idf: np.ndarray) -> RareWords:
+        least, stretch = np.ones(len(items), np.int64), np.zeros(len(items), np.int64)
+        share = np.ones(len(items))
+        words, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for number, item in enumerate(items):
+            if len(item) < MIN_ITEM_WORDS:
+                continue
+            part = len(item) >= MIN_PART_WORDS
+            needed = math.ceil(MIN_COVER * len(item) - 1e-9) if part else len(item)
+            share[number] = needed / len(item)
+            least[number] = max(1, int(RARE_SHARE * len(item)))
+            stretch[number] = math.ceil(STRETCH * len(item)) if part else len(item)
+            by_rarity = np.argsort(-idf[(item >> _SHIFT).astype(np.int64)], kind="stable")
+            words.append(np.unique(item[by_rarity[:len(item) - needed + least[number]]]))
+            owners.append(np.full(len(words[-1]), number))
+        found, owner = np.concatenate(words), np.concatenate(owners)
+        order = np.argsort(found, kind="stable")
+        unique, firsts = np.unique(found[order], return_index=True)
+        maybe = np.zeros(1 << 20, bool)
+        maybe[unique >> np.uint64(44)] = True
+        return cls(unique, maybe, np.append(firsts, len(found)), owner[order], least, share, stretch)
+
+    def places(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Document, item and range of words of every place that may hold a match."""
+        at = np.flatnonzero(self.maybe[words.hashes >> np.uint64(44)])
+        if not len(at) or not len(self.words):
+            return
+        word = np.minimum(np.searchsorted(self.words, words.hashes[at]), len(self.words) - 1)
+        real = self.words[word] == words.hashes[at]
+        at, word = at[real], word[real]
+        uses = self.firsts[word + 1] - self.firsts[word]
+        ends = np.cumsum(uses)
+        owner = self.owners[np.arange(uses.sum()) + np.repeat(self.firsts[word] - ends + uses, uses)]
+        at = np.repeat(at, uses)
+        order = np.argsort(owner, kind="stable")
+        owner, at = owner[order], at[order]
+        last = np.arange(len(at)) + self.least[owner] - 1
+        first = np.flatnonzero(last < len(at))
+        last = last[first]
+        close = (owner[last] == owner[first]) & (at[last] - at[first] < self.stretch[owner[first]])
+        first, last = first[close], last[close]
+        doc = np.searchsorted(words.bounds, at[first], "right") - 1
+        stretch = self.stretch[owner[first]]
+        low = np.maximum(at[last] - stretch + 1, words.bounds[doc])
+        high = np.minimum(at[first] + stretch, words.bounds[doc + 1])
+        inside = at[last] < high
+        yield from zip(*(x[inside].tolist() for x in (doc, owner[first], low, high)), strict=True)
+
+
 @dataclass
 class Benchmark:
     """Items as word hashes, and the vectors of their windows in the latent space."""
@@ -138,6 +218,7 @@ class Benchmark:
     weights: np.ndarray  # items x terms: inverse frequency of the terms that an item has
     idf: np.ndarray
     space: np.ndarray
+    rare: RareWords
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array, idf: np.ndarray, basis: np.ndarray) -> Benchmark:
@@ -156,7 +237,7 @@ class Benchmark:
                 owners[steps].append(number)
         shaped = {k: _unit(np.array(v, np.float32).reshape(-1, DIMENSIONS)) for k, v in vectors.items()}
         return cls(ids, items, shaped, {k: np.array(v, np.int64) for k, v in owners.items()},
-                   weights, idf, space)
+                   weights, idf, space, RareWords.of(items, idf))
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
         """Places of windows (in words of the slice) and the items that they may hold."""
@@ -183,31 +264,39 @@ class Benchmark:
                 good = shared >= MIN_SHARED * whole
                 yield from zip(at[good].tolist(), owner[good].tolist(), strict=True)
 
+    def overlap(self, item: int, span: np.ndarray) -> float:
+        """Share of the item's words that a span of words has in order; 0 where it is no match."""
+        wanted = self.items[item]
+        there = set(span.tolist())
+        if sum(word in there for word in wanted.tolist()) < MIN_COVER * len(wanted):
+            return 0.0
+        used = common_subsequence(wanted, span)
+        answer = used[-max(len(used) // 4, 1):]
+        return float(used.mean()) if used.mean() >= MIN_COVER and answer.mean() >= MIN_ANSWER else 0.0
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """Document number, item number and the share of the item's words found in order."""
         for words in words_of(texts, _CLASSES):
             best: dict[tuple[int, int], float] = {}
             tried = set()
             for at, item in self.candidates(words):
-                wanted = self.items[item]
+                size = len(self.items[item])
                 # A window may lie across documents; each that it touches is searched on its own.
                 end = min(at + LONG_STEPS * STEP, len(words.hashes)) - 1
                 for doc in {int(np.searchsorted(words.bounds, x, "right")) - 1 for x in (min(at, end), end)}:
-                    place = at // max(len(wanted), 1)
+                    place = at // max(size, 1)
                     if best.get((doc, item), 0) >= 1 or (doc, item, place) in tried:
                         continue
                     tried.add((doc, item, place))
-                    low = max(words.bounds[doc], (place - 1) * len(wanted) - STEP)
-                    high = min(words.bounds[doc + 1], (place + 2) * len(wanted) + LONG_STEPS * STEP)
-                    span = words.hashes[low:high]
-                    there = set(span.tolist())
-                    if sum(word in there for word in wanted.tolist()) < MIN_COVER * len(wanted):
-                        continue
-                    used = common_subsequence(wanted, span)
-                    answer = used[-max(len(used) // 4, 1):]
-                    if used.mean() >= MIN_COVER and answer.mean() >= MIN_ANSWER:
-                        best[doc, item] = max(best.get((doc, item), 0), float(used.mean()))
-            yield from ((words.first_doc + doc, item, share) for (doc, item), share in best.items())
+                    low = max(words.bounds[doc], (place - 1) * size - STEP)
+                    high = min(words.bounds[doc + 1], (place + 2) * size + LONG_STEPS * STEP)
+                    best[doc, item] = max(best.get((doc, item), 0), self.overlap(item, words.hashes[low:high]))
+            for doc, item, low, high in self.rare.places(words):
+                if best.get((doc, item), 0) < 1:
+                    share = self.overlap(item, words.hashes[low:high])
+                    if share >= self.rare.share[item]:
+                        best[doc, item] = max(best.get((doc, item), 0), share)
+            yield from ((words.first_doc + doc, item, share) for (doc, item), share in best.items() if share)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -53,6 +53,23 @@ def test_leaks_are_found_and_clean_documents_stay(spark, make_docs, odd_rows):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_and_reworded_items_are_found(spark, make_docs):
+    rnd = random.Random(13)
+    items = [prose(rnd, n) for n in [*range(3, 13), *range(16, 41)] * 4]
+    told = []
+    for k, item in enumerate(items):
+        words = item.split()
+        # Longer items have 20 to 30% of their words changed, few of them in the answer.
+        changed = int(len(words) * (0.2, 0.25, 0.3)[k % 3]) if len(words) > 12 else 0
+        for at in rnd.sample(range(len(words) * 3 // 4), changed):
+            words[at] = f"other{at}"
+        told.append(" ".join(words))
+    docs = make_docs([(i, f"{prose(rnd, rnd.randint(20, 60))} {t} {prose(rnd, 30)}") for i, t in enumerate(told)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r["doc_id"], x["item_id"]) for r in leaked_items(docs, benchmark).collect() for x in r["leaks"]}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda d, m: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda d, m: all(int(x) <= 255 for x in m.split("."))),

@@ -28,18 +28,19 @@ from ledgerlens.llm.words import WHITESPACE, char_classes, mix, ngrams, words_of
 from ledgerlens.session import table_path
 
 SHINGLE_WORDS = 5
-#: Documents are linked when 100 * shared shingles >= MIN_PERCENT * all shingles of both.
-MIN_PERCENT = 85
-#: 28 bands of 6 values miss a pair of similarity 0.85 about twice in a million times.
-BANDS, BAND_VALUES = 28, 6
+#: Documents are linked when 100 * shared shingles >= percent * all shingles of both.
+REPORT_PERCENT, CORPUS_PERCENT = 85, 80
+#: Bands and values per band: 28 of 6 miss a pair of similarity 0.85 about twice in a million times.
+BANDS = (28, 6)
+#: For links below 85 percent: 34 of 5 miss a pair of similarity 0.8 about as rarely.
+WIDE_BANDS = (34, 5)
 #: Stand-ins for null ids start here, above every real id.
 NO_ID = 1 << 62
 
 SKETCH_TYPE = "n_shingles bigint, set_id binary, bands array<bigint>"
 
 _CLASSES = char_classes(WHITESPACE)
-_PERMUTATIONS = BANDS * BAND_VALUES // 2
-_FACTORS = (mix(np.arange(1, _PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FACTORS = (mix(np.arange(1, max(n * k for n, k in (BANDS, WIDE_BANDS)) // 2 + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -61,38 +62,40 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of band hashes per non-empty set."""
+def band_hashes(sets: list[np.ndarray], shape: tuple[int, int] = BANDS) -> np.ndarray:
+    """One row of band hashes per non-empty set; ``shape`` gives the bands and the values of each."""
+    n_bands, band_values = shape
+    permutations = n_bands * band_values // 2
     starts = np.cumsum([0, *map(len, sets)])[:-1]
     items = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    least = np.empty((_PERMUTATIONS, len(sets)), np.uint32)
+    least = np.empty((permutations, len(sets)), np.uint32)
     greatest = np.empty_like(least)
-    for i, factor in enumerate(_FACTORS):
+    for i, factor in enumerate(_FACTORS[:permutations]):
         values = items * factor
         least[i] = np.minimum.reduceat(values, starts)
         greatest[i] = np.maximum.reduceat(values, starts)
     # A permutation's two values go to different bands.
     values = np.concatenate([least, np.roll(greatest, 1, axis=0)]).astype(np.uint64)
-    bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(sets), axis=1)
-    for k in range(BAND_VALUES):
-        bands = mix(bands ^ (values[k * BANDS:(k + 1) * BANDS] + np.uint64(k << 32)))
+    bands = np.repeat(np.arange(1, n_bands + 1, dtype=np.uint64)[:, None], len(sets), axis=1)
+    for k in range(band_values):
+        bands = mix(bands ^ (values[k * n_bands:(k + 1) * n_bands] + np.uint64(k << 32)))
     return bands.T.copy().view(np.int64)
 
 
-def sketch(texts: pa.Array) -> pa.Array:
+def sketch(texts: pa.Array, shape: tuple[int, int] = BANDS) -> pa.Array:
     """Size, digest and band hashes of each text's shingle set."""
-    sizes, digests, bands, waiting = [], [], [np.zeros((0, BANDS), np.int64)], []
+    sizes, digests, bands, waiting = [], [], [np.zeros((0, shape[0]), np.int64)], []
     for items in shingle_sets(texts):
         sizes.append(len(items))
         digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
         if len(items):
             waiting.append(items)
         if len(waiting) == 500:
-            bands.append(band_hashes(waiting))
+            bands.append(band_hashes(waiting, shape))
             waiting = []
     if waiting:
-        bands.append(band_hashes(waiting))
-    ends = np.cumsum([0, *(BANDS * (n > 0) for n in sizes)])
+        bands.append(band_hashes(waiting, shape))
+    ends = np.cumsum([0, *(shape[0] * (n > 0) for n in sizes)])
     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(bands).reshape(-1)))
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
                                       ["n_shingles", "set_id", "bands"])
@@ -103,7 +106,7 @@ def packed_set(texts: pa.Array) -> pa.Array:
     return pa.array([items.tobytes() for items in shingle_sets(texts)], pa.binary())
 
 
-def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+def similar(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
     """Whether two packed sets reach the similarity of a link."""
     found = []
     for a, b in zip(left, right, strict=True):
@@ -111,14 +114,18 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         places = np.searchsorted(b, a)
         places[places == len(b)] = 0
         shared = int((b[places] == a).sum())
-        found.append(100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared))
+        found.append(100 * shared >= percent * (len(a) + len(b) - shared))
     return pa.array(found, pa.bool_())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
+
+    def enough(left: pa.Array, right: pa.Array) -> pa.Array:
+        return similar(left, right, percent)
+
     left, right = (sets.select(F.col("node").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(similar, "boolean")("a_items", "b_items")).select("a", "b").distinct()
+    return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(enough, "boolean")("a_items", "b_items")).select("a", "b").distinct()
 
 
 def _in_several(members: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame, roots: DataFrame, tested: DataFrame, sets: DataFrame,
-             count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+             count: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compare the first ``count`` members of each bucket with all others that they are not connected with.
 
     Returns the members that still share a bucket with another component, the new roots
@@ -143,20 +150,20 @@ def _compare(members: DataFrame, roots: DataFrame, tested: DataFrame, sets: Data
     pivots = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
               .select("bucket", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root")))
     pairs = (members.join(pivots, "bucket").where("node > b and root != b_root")
-             .where(F.least("n", "b_n") * 100 >= F.greatest("n", "b_n") * MIN_PERCENT)
+             .where(F.least("n", "b_n") * 100 >= F.greatest("n", "b_n") * percent)
              .select(F.col("node").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
     pairs = saved(pairs, "pairs")
     # Known components go on as one link per document.
     known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    roots = saved(components(known.union(_linked(pairs, sets))), "roots")
+    roots = saved(components(known.union(_linked(pairs, sets, percent))), "roots")
     rest = members.join(pivots.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "left_anti")
     return saved(_in_several(_with_roots(rest, roots)), "buckets"), roots, tested.union(pairs)
 
 
-def _rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Buckets of the members by each of their rarest shingles.
 
-    Similar sets differ in few elements, so among the rarest MIN_PERCENT-complement of one
+    Similar sets differ in few elements, so among the rarest 100 - percent of a hundred of one
     set's elements, plus one, the other has at least one that is among its own rarest.
     """
     def unpack(items: pa.Array) -> pa.Array:
@@ -169,7 +176,7 @@ def _rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     counts = items.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
     rarest = Window.partitionBy("node", "n").orderBy(F.coalesce("uses", F.lit(1)), "bucket")
     return (items.join(counts, "bucket", "left").withColumn("place", F.row_number().over(rarest))
-            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1)
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
             .where("uses > 1").select("bucket", "node", "n"))
 
 
@@ -179,15 +186,22 @@ def _doc_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), stand_in)
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
+def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     """Every row's doc_id with the number of its shingles and the group it belongs to.
 
+    Documents are linked from a similarity of ``percent`` in a hundred on.
+
     Returns doc_key (doc_id, or a stand-in from the text where it is null), n_shingles and
     root, the smallest doc_key that links reach. Rows that share a doc_id are one document
     with the links of all their texts. Texts without words are linked with nothing.
     """
+    shape = BANDS if percent >= 85 else WIDE_BANDS
+
+    def sketched(texts: pa.Array) -> pa.Array:
+        return sketch(texts, shape)
+
     keyed = docs.select(_doc_key().alias("doc_key"), "text")
-    sketches = saved(keyed.select("doc_key", F.arrow_udf(sketch, SKETCH_TYPE)("text").alias("s")).select("doc_key", "s.*"), "sketches")
+    sketches = saved(keyed.select("doc_key", F.arrow_udf(sketched, SKETCH_TYPE)("text").alias("s")).select("doc_key", "s.*"), "sketches")
 
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_id").agg(F.min("doc_key").alias("node"), F.max("doc_key").alias("last"))
@@ -206,14 +220,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     # First each member meets one other, the smallest of all its buckets.
     tested = saved(members.where("pivot < node").groupBy("node").agg(F.min("pivot").alias("b"))
                    .select(F.col("node").alias("a"), "b"), "pairs")
-    roots = saved(components(copies.union(_linked(tested, sets))), "roots")
+    roots = saved(components(copies.union(_linked(tested, sets, percent))), "roots")
     members = saved(_in_several(_with_roots(members.select("bucket", "node", "n"), roots)), "buckets")
-    members, roots, tested = _compare(members, roots, tested, sets, 1)
+    members, roots, tested = _compare(members, roots, tested, sets, 1, percent)
     if not members.isEmpty():
-        members = saved(_in_several(_with_roots(_rare_shingles(members, sets), roots)), "buckets")
+        members = saved(_in_several(_with_roots(_rare_shingles(members, sets, percent), roots)), "buckets")
     pivots = 1
     while not members.isEmpty():
-        members, roots, tested = _compare(members, roots, tested, sets, pivots)
+        members, roots, tested = _compare(members, roots, tested, sets, pivots, percent)
         pivots *= 16
 
     return (sketches.join(roots, sketches["doc_key"] == roots["node"], "left")
@@ -230,7 +244,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat the kept doc_id or, without an id, the kept text, one stays.
     Documents without words all stay.
     """
-    groups = duplicate_groups(docs).where("n_shingles > 0").withColumnRenamed("doc_key", "__key")
+    groups = duplicate_groups(docs, CORPUS_PERCENT).where("n_shingles > 0").withColumnRenamed("doc_key", "__key")
     dropped = groups.where("__key != root").select("__key").distinct()
     repeated = groups.where("__key = root").groupBy("__key").count().where("count > 1").select("__key")
     keyed = docs.withColumn("__key", _doc_key())
@@ -242,6 +256,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every row of ``documents``: its shingles, its group's smallest doc_id, and whether it stays."""
-    groups = duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
+    groups = duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")), REPORT_PERCENT)
     return groups.select(_real_id("doc_key").alias("doc_id"), "n_shingles", _real_id("root").alias("component_id"),
                          (F.col("doc_key") == F.col("root")).alias("kept"))

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from ledgerlens.llm.components import components
 from ledgerlens.llm.near_duplicates import NO_ID, drop_near_duplicates, duplicate_groups
 from ledgerlens.llm.repeats import remove_repeats
@@ -25,7 +27,8 @@ def edited(rnd: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-def test_groups_match_all_pairs(make_docs):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_match_all_pairs(make_docs, percent):
     rnd = random.Random(4)
     base, common = prose(rnd, 150), prose(rnd, 60)
     texts = [edited(rnd, base, rnd.randint(0, 5)) for _ in range(60)]
@@ -40,10 +43,10 @@ def test_groups_match_all_pairs(make_docs):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if 100 * len(a & b) >= 85 * len(a | b):
+            if 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
-    got = {r["doc_key"]: (r["n_shingles"], r["root"]) for r in duplicate_groups(make_docs(list(enumerate(texts)))).collect()}
+    got = {r["doc_key"]: (r["n_shingles"], r["root"]) for r in duplicate_groups(make_docs(list(enumerate(texts))), percent).collect()}
     assert got == {i: (len(sets[i]), find(i)) for i in range(len(texts))}
 
 
@@ -57,10 +60,20 @@ def test_one_of_each_group_stays(make_docs, odd_rows):
     assert [r[0] for r in rows if r[1] == "one"] == [8]
     # Texts without words all stay.
     assert sum(not (t or "").strip() for _, t in rows) == sum(not (t or "").strip() for _, t in odd_rows)
-    assert all(r["root"] < NO_ID for r in duplicate_groups(docs).where("n_shingles > 75 and n_shingles < 77").collect())
+    assert all(r["root"] < NO_ID for r in duplicate_groups(docs, 85).where("n_shingles > 75 and n_shingles < 77").collect())
     assert drop_near_duplicates(make_docs([])).count() == 0
 
 
+def test_copies_with_four_fifths_in_common_are_dropped(make_docs):
+    rnd = random.Random(14)
+    rows = []
+    for i in range(0, 40, 2):
+        words = prose(rnd, 204).split()
+        # 180 of 220 shingles are shared: 82 percent.
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:184] + prose(rnd, 20).split()))]
+    assert {r["doc_id"] for r in drop_near_duplicates(make_docs(rows)).collect()} == set(range(0, 40, 2))
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}

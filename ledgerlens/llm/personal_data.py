@@ -3,7 +3,8 @@
 Emails, addresses, card and phone numbers follow fixed rules. Other identifiers have no
 fixed form, so generators propose every token, value or group of numbers that holds a
 digit, and boosted trees judge each proposal by its format and its surroundings. The
-trees learn from the rules' own matches and from values that are named as secrets.
+trees learn from the rules' own matches and from values that are named as secrets. Such
+named values are secrets whatever their format, so they need no digit and no judgement.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _SPACE = re.compile(r"\s")
-_NAMED = re.compile(r"(?:password|passwd|pwd|token|secret|key)\s{0,2}[=:]\s{0,2}[\"']?$", re.IGNORECASE)
+_NAMED = re.compile(r"(?:password|passwd|pwd|token|secret|key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?$", re.IGNORECASE)
+_ASSIGNED = re.compile(r"[=:]\s{0,2}[\"']?")
+_DELIMITER = re.compile(r"[\s&,;\"'()\[\]{}<>]")
 _KEY_FORM = re.compile(r"AKIA[A-Z0-9]{16}$")
 
 
@@ -79,12 +82,37 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def named_secret(text: str, start: int, end: int) -> bool:
+    """Whether a value of some length follows a name such as password or token."""
+    return end - start >= 8 and bool(_NAMED.search(text[max(0, start - 16):start]))
+
+
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """What follows each = or : up to the next delimiter, if it has a digit or is named as a secret."""
+    end = right = digit = -1
+    for found in _ASSIGNED.finditer(text):
+        start = found.end()
+        if end < start:
+            delimiter = _DELIMITER.search(text, start)
+            end = delimiter.start() if delimiter else len(text)
+            right = end
+            while right > start and text[right - 1] in ".:!?":
+                right -= 1
+        if digit < start:
+            number = _DIGIT.search(text, start)
+            digit = number.start() if number else len(text)
+        if right > start and (digit < right and not any(map(str.isspace, found[0])) or named_secret(text, start, right)):
+            yield start, right
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, int]]:
-    """Overlapping proposals (start, end, generator) around every digit.
+    """Overlapping proposals (start, end, generator) around every digit and of every named secret.
 
-    Generator 0 takes the token between spaces, 1 the value after its last = or :, and
-    2 the longest run of numbers with single separators.
+    Generator 0 takes the token between spaces, 1 the values after each = or : up to a
+    delimiter and after the token's last one up to its end, and 2 the longest run of numbers
+    with single separators.
     """
+    values = set(_values(text))
     past = 0
     while digit := _DIGIT.search(text, past):
         at = digit.start()
@@ -101,7 +129,9 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
             yield start + left, start + right, 0
             value = max(token.rfind("=", left, right), token.rfind(":", left, right)) + 1
             if left < value < right:
-                yield start + value, start + right, 1
+                values.add((start + value, start + right))
+    for start, end in sorted(values):
+        yield start, end, 1
     for found in _CARD.finditer(text):
         if found.end() - found.start() >= 7:
             yield *found.span(), 2
@@ -126,7 +156,7 @@ def features(text: str, start: int, end: int, generator: int) -> list[float]:
 def seems_private(text: str, start: int, end: int, rules: list[Span]) -> bool:
     """Training label: the candidate covers a rule's match or is a secret by its name or form."""
     return (any(a < end and start < b and b - a >= 0.8 * (end - start) for a, b, _ in rules)
-            or end - start >= 8 and bool(_NAMED.search(text[max(0, start - 16):start]))
+            or named_secret(text, start, end)
             or bool(_KEY_FORM.match(text[start:end])))
 
 
@@ -145,9 +175,11 @@ class PersonalDataModel:
         proposed = list(candidates(text))
         if proposed:
             scores = self.trees.scores(np.array([features(text, *c) for c in proposed]))
-            good = sorted((-score, *c[:2]) for score, c in zip(scores, proposed, strict=True)
-                          if score >= self.cutoffs[c[2]])
-            chosen = without_overlaps([(a, b) for _, a, b in good], taken)
+            named = [named_secret(text, *c[:2]) for c in proposed]
+            # Named secrets go first, and of equals the longer.
+            good = sorted((not name, 0 if name else -score, c[0], -c[1]) for name, score, c in zip(named, scores, proposed, strict=True)
+                          if name or score >= self.cutoffs[c[2]])
+            chosen = without_overlaps([(a, -b) for _, _, a, b in good], taken)
             found += [(a, b, LEARNED, False) for a, b in chosen]
         return sorted(found, key=lambda s: (s[0], (*KINDS, LEARNED).index(s[2])))
 

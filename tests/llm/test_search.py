@@ -94,6 +94,21 @@ def test_luhn():
     assert personal_data.passes_luhn("4111111111111111") and not personal_data.passes_luhn("4111111111111112")
 
 
+def test_secrets_inside_compact_text_are_found():
+    # Made-up credentials.
+    texts = {"see https://a.example/?token=ab12cd34ef&lang=en now": "ab12cd34ef",
+             '{"password":"s3cret99","id":7}': "s3cret99",
+             "login password=correcthorse ok": "correcthorse",
+             "secret : 'horsebattery', staple": "horsebattery"}
+    model = personal_data.fit([])
+    for text, secret in texts.items():
+        assert [text[a:b] for a, b, _, _ in model.spans(text)] == [secret]
+    # Values without such a name are proposed too, for the trees to judge.
+    text = "/?sid=ab12cd34ef&lang=en"
+    assert "ab12cd34ef" in {text[a:b] for a, b, _ in personal_data.candidates(text)}
+    assert model.spans("lang=english at 10:30, ratio 4:3") == []
+
+
 def test_redaction_covers_rules_and_learned_secrets(make_docs, odd_rows):
     rnd = random.Random(10)
     # Made-up credentials.

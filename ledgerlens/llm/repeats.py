@@ -1,9 +1,9 @@
-"""Removal of byte strings that repeat across documents, by prefix doubling.
+"""Removal of byte strings that repeat across documents, by anchor hashing.
 
-Positions are ranked by the bytes that follow them, first 25 and then 50. A position
-whose rank is unique leaves after the first round. Ranks are hashes, so a round groups
-equal prefixes instead of putting all of them in order, and a run of neighbouring
-positions with one anchor is ranked as a whole where its bytes repeat as a whole.
+Each window of 50 bytes is represented by its anchor, the 25-byte part with the smallest
+hash. Windows whose anchor occurs nowhere else are unique and leave after the first
+round; the others are hashed whole. A run of neighbouring windows with one anchor is
+handled as a whole where its bytes repeat as a whole.
 
 Documents travel in slices of a few megabytes. Each round sends a slice's distinct
 prefixes to the tasks that own their hash range and gets one byte per prefix back, so a

@@ -305,7 +305,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The benchmark's items in blocks that each fit in memory."""
-    items = benchmark.select("item_id", "text").where("item_id is not null").distinct()
+    items = benchmark.select("item_id", "text").distinct()
     blocks = -(-items.count() // ITEMS_PER_PASS)
     for block in range(blocks):
         yield items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
@@ -324,7 +324,7 @@ def _finder(wanted: Benchmark, kind: pa.DataType) -> Callable[[pa.Array], pa.Arr
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every row of ``docs`` with its leaked items: doc columns plus ``leaks``, an array of (item_id, overlap).
 
-    Null and empty texts and items leak nothing.
+    Null and empty texts and items leak nothing. Items without an id are searched like all others.
     """
     item_type = dict(benchmark.dtypes)["item_id"]
     leaks_type = f"array<struct<item_id: {item_type}, overlap: double>>"

@@ -53,6 +53,14 @@ def test_leaks_are_found_and_clean_documents_stay(spark, make_docs, odd_rows):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_items_without_an_id_are_found(spark, make_docs):
+    rnd = random.Random(15)
+    item = prose(rnd, 20)
+    docs = make_docs([(1, f"{prose(rnd, 30)} {item}"), (2, prose(rnd, 50))])
+    benchmark = spark.createDataFrame([(None, item)], "item_id bigint, text string")
+    assert {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in leaked_items(docs, benchmark).collect()} == {1: [None], 2: []}
+
+
 def test_short_and_reworded_items_are_found(spark, make_docs):
     rnd = random.Random(13)
     items = [prose(rnd, n) for n in [*range(3, 13), *range(16, 41)] * 4]

@@ -5,11 +5,12 @@ keeps the smallest and the greatest value, so one evaluation gives two samples o
 the set. Documents that agree in a whole band of values are candidates, and a link
 needs the exact similarity of the full sets.
 
-Work per group stays near linear: exact copies are one member of a band's bucket, and
-members are first compared with one or a few others, which connects most groups. Members
-that still share a bucket with other groups are then dealt out by their rarest shingles:
-two sets as similar as a link asks must share one of those, so texts that only have a
-common passage never meet.
+No group is compared pair by pair. Exact copies are one member of a band's bucket, and every
+member is compared with the bucket's pivot only. That also gives the shingles in which
+it differs from the pivot. If two members are similar enough for a link, then either both are
+linked to the pivot or they differ from it in some of the same shingles, and by how much says
+in how many. So the members that are still apart are joined on their rarest differences:
+copies that each have edits of their own never meet.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.storage import saved
+from ledgerlens.llm.storage import free_name, having_keys, saved, without_keys
 from ledgerlens.llm.words import WHITESPACE, char_classes, mix, ngrams, words_of
 from ledgerlens.session import table_path
 
@@ -34,6 +35,8 @@ REPORT_PERCENT, CORPUS_PERCENT = 85, 80
 BANDS = (28, 6)
 #: For links below 85 percent: 34 of 5 miss a pair of similarity 0.8 about as rarely.
 WIDE_BANDS = (34, 5)
+#: Differences are counted by hash in a table of this many places (as a power of two).
+COUNT_BITS = 20
 #: Stand-ins for null ids start here, above every real id.
 NO_ID = 1 << 62
 
@@ -106,78 +109,128 @@ def packed_set(texts: pa.Array) -> pa.Array:
     return pa.array([items.tobytes() for items in shingle_sets(texts)], pa.binary())
 
 
-def similar(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
-    """Whether two packed sets reach the similarity of a link."""
-    found = []
-    for a, b in zip(left, right, strict=True):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        places = np.searchsorted(b, a)
-        places[places == len(b)] = 0
-        shared = int((b[places] == a).sum())
-        found.append(100 * shared >= percent * (len(a) + len(b) - shared))
-    return pa.array(found, pa.bool_())
+def compare(left: bytes, right: bytes, percent: int) -> tuple[bool, np.ndarray]:
+    """Whether two packed sets are similar enough for a link, and the shingles that only one has."""
+    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    places = np.searchsorted(b, a)
+    places[places == len(b)] = 0
+    common = b[places] == a
+    only_b = np.ones(len(b), bool)
+    only_b[places[common]] = False
+    shared = int(common.sum())
+    return 100 * shared >= percent * (len(a) + len(b) - shared), np.concatenate([a[~common], b[only_b]])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the shingle sets of node pairs (a, b): adds ``linked`` and ``b``'s set and the differences."""
+    def each(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = [compare(a.as_buffer(), b.as_buffer(), percent) for a, b in zip(left, right, strict=True)]
+        return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.bool_()),
+                                           pa.array([x.tobytes() for _, x in found], pa.binary())], ["linked", "differences"])
 
-    def enough(left: pa.Array, right: pa.Array) -> pa.Array:
-        return similar(left, right, percent)
+    a, b = (sets.select(F.col("node").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
+    compared = F.arrow_udf(each, "linked boolean, differences binary")("a_items", "b_items")
+    return (pairs.join(a, "a").join(b, "b")
+            .select("a", "b", (F.octet_length("a_items") / 8).cast("bigint").alias("a_n"),
+                    (F.octet_length("b_items") / 8).cast("bigint").alias("b_n"),
+                    F.xxhash64("b_items").alias("pivot"), compared.alias("c"))
+            .select("a", "b", "a_n", "b_n", "pivot", "c.*"))
 
-    left, right = (sets.select(F.col("node").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(enough, "boolean")("a_items", "b_items")).select("a", "b").distinct()
 
+def _keys(pivots: np.ndarray, packed: list[pa.BinaryScalar]) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and join keys of the differences of several rows."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in packed]
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    return row, mix(np.concatenate([np.zeros(0, np.uint64), *sets]) ^ mix(pivots.view(np.uint64))[row])
 
-def _in_several(members: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one component."""
-    mixed = members.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
-    return members.join(mixed.select("bucket"), "bucket", "left_semi")
 
+def _place(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
-def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return (members.drop("root").join(roots, "node", "left")
-            .select("bucket", "node", "n", F.coalesce("root", "node").alias("root")))
 
+def difference_counts(members: DataFrame) -> np.ndarray:
+    """How many members of a pivot have each difference, by hash in a table of fixed size.
 
-def _compare(members: DataFrame, roots: DataFrame, tested: DataFrame, sets: DataFrame,
-             count: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compare the first ``count`` members of each bucket with all others that they are not connected with.
-
-    Returns the members that still share a bucket with another component, the new roots
-    and all tested pairs.
+    The counts only decide which differences are rare, so shared places of the table lose no link.
     """
-    order = Window.partitionBy("bucket").orderBy("node")
-    pivots = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
-              .select("bucket", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root")))
-    pairs = (members.join(pivots, "bucket").where("node > b and root != b_root")
-             .where(F.least("n", "b_n") * 100 >= F.greatest("n", "b_n") * percent)
-             .select(F.col("node").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
-    pairs = saved(pairs, "pairs")
-    # Known components go on as one link per document.
-    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    roots = saved(components(known.union(_linked(pairs, sets, percent))), "roots")
-    rest = members.join(pivots.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "left_anti")
-    return saved(_in_several(_with_roots(rest, roots)), "buckets"), roots, tested.union(pairs)
-
-
-def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets of the members by each of their rarest shingles.
-
-    Similar sets differ in few elements, so among the rarest 100 - percent of a hundred of one
-    set's elements, plus one, the other has at least one that is among its own rarest.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            _, keys = _keys(batch["pivot"].to_numpy(), batch["differences"])
+            table += np.bincount(_place(keys), minlength=len(table))
+        some = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(table[some])], ["place", "n"])
+
+    table = np.zeros(1 << COUNT_BITS, np.uint32)
+    found = members.select("pivot", "differences").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    for batch in found.toArrow().to_batches():
+        table[batch["place"].to_numpy()] = np.minimum(batch["n"].to_numpy(), 2**32 - 1)
+    return table
+
+
+def rarest_differences(members: pa.RecordBatch, counts: np.ndarray, percent: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """Differences by which members find each other: (partner apart, row, key, differences left).
+
+    Sets a and b of a link have at most t * (|a| + |b|) unequal shingles, t = (100 - percent) / (100 +
+    percent). With A and B for their differences from the pivot, the two must have
+    (|A| + |B| - t * (|a| + |b|)) / 2 differences in common. A member that is not linked to the
+    pivot p has |A| - t * |a| > t * |p|; ``least`` is the smallest such value among the others.
     """
-    def unpack(items: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(x.as_buffer(), np.int64) for x in items], pa.list_(pa.int64()))
-
-    nodes = members.select("node").distinct()
-    items = saved(sets.join(nodes, "node", "left_semi").dropDuplicates(["node", "items"])
-                  .select("node", (F.octet_length("items") / 8).cast("bigint").alias("n"),
-                          F.explode(F.arrow_udf(unpack, "array<bigint>")("items")).alias("bucket")), "shingles")
-    counts = items.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
-    rarest = Window.partitionBy("node", "n").orderBy(F.coalesce("uses", F.lit(1)), "bucket")
-    return (items.join(counts, "bucket", "left").withColumn("place", F.row_number().over(rarest))
-            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-            .where("uses > 1").select("bucket", "node", "n"))
+    size, pivot_size, least = (members[name].to_numpy(zero_copy_only=False) for name in ("a_n", "b_n", "least"))
+    apart = members["apart"].to_numpy(zero_copy_only=False)
+    share = (100 - percent) / (100 + percent)
+    row, keys = _keys(members["pivot"].to_numpy(), members["differences"])
+    order = np.lexsort((keys, counts[_place(keys)], row))
+    keys, many = keys[order], np.bincount(row, minlength=len(size))
+    place = np.arange(len(row)) - (np.cumsum(many) - many)[row]
+    own = many - share * size
+    for partner_apart, others in ((True, share * pivot_size), (False, least)):
+        common = np.maximum(np.ceil((own + others) / 2 - 1e-6), 1)
+        # Members linked to the pivot only look for members that are not.
+        kept = (place <= (many - common)[row]) & (apart | partner_apart)[row]
+        yield partner_apart, row[kept], keys[kept], (many[row] - place)[kept]
+
+
+def _index(members: DataFrame, counts: np.ndarray, percent: int, searching: bool) -> DataFrame:
+    """Members by their rarest differences; those ``searching`` are apart from their pivot."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = batch["apart"].to_numpy(zero_copy_only=False)
+            for partner_apart, row, keys, left in rarest_differences(batch, counts, percent):
+                # A key also says whether the found member is apart from the pivot.
+                kept = apart[row] if searching else np.full(len(row), partner_apart)
+                found_apart = np.full(len(row), partner_apart) if searching else apart[row]
+                keys = mix(keys + found_apart)[kept].view(np.int64)
+                row, left = row[kept], left[kept]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), *(batch[name].take(pa.array(row)) for name in ("a", "root", "a_n")),
+                     pa.array(np.diff(np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 8 for x in batch["differences"]])]))[row]),
+                     pa.array(left)], ["key", "node", "root", "n", "many", "left"])
+
+    return members.mapInArrow(index, "key bigint, node bigint, root bigint, n bigint, many bigint, left bigint")
+
+
+def _apart_pairs(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame | None:
+    """Pairs of different components that may still be linked, given all comparisons with pivots."""
+    share = (100 - percent) / (100 + percent)
+    members = (compared.join(roots.select(F.col("node").alias("a"), "root"), "a", "left")
+               .join(roots.select(F.col("node").alias("b"), F.col("root").alias("b_root")), "b", "left")
+               .withColumn("root", F.coalesce("root", "a"))
+               .withColumn("apart", F.col("root") != F.coalesce("b_root", "b")))
+    own = F.octet_length("differences") / 8 - F.col("a_n") * share
+    mixed = (members.groupBy("pivot").agg(F.max("apart").alias("some"), F.min(F.when(~F.col("apart"), own)).alias("least"))
+             .where("some").select("pivot", F.coalesce("least", F.lit(float("inf"))).alias("least")))
+    members = saved(members.join(mixed, "pivot").select("pivot", "a", "root", "a_n", "b_n", "apart", "least", "differences"), "members")
+    if members.isEmpty():
+        return None
+    counts = difference_counts(members)
+    left, right = (_index(members, counts, percent, searching).select("key", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "root", "n", "many", "left")))
+                   for x, searching in (("a", True), ("b", False)))
+    # From the first difference two members share on, both have at least as many left as they must share.
+    enough = 2 * F.least("a_left", "b_left") + 1e-6 >= F.col("a_many") + F.col("b_many") - share * (F.col("a_n") + F.col("b_n"))
+    return (left.join(right, "key").where("a_root != b_root").where(enough)
+            .where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
+            .select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct())
 
 
 def _doc_key() -> Column:
@@ -203,35 +256,40 @@ def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     keyed = docs.select(_doc_key().alias("doc_key"), "text")
     sketches = saved(keyed.select("doc_key", F.arrow_udf(sketched, SKETCH_TYPE)("text").alias("s")).select("doc_key", "s.*"), "sketches")
 
+    # Exact copies are one node, named by the smallest of their documents.
     some = sketches.where("n_shingles > 0")
-    classes = some.groupBy("set_id").agg(F.min("doc_key").alias("node"), F.max("doc_key").alias("last"))
-    copies = (some.select("set_id", "doc_key").join(classes.where("node < last"), "set_id")
-              .where("doc_key > node").select(F.col("doc_key").alias("a"), F.col("node").alias("b")))
-    firsts = some.join(classes.select("set_id", F.col("node").alias("doc_key")), ["set_id", "doc_key"], "left_semi")
-    buckets = (firsts.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"),
-                             F.explode("bands").alias("bucket")))
-    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .where("pivot < last").drop("last"))
-    members = saved(buckets.join(shared, "bucket"), "buckets")
-
-    nodes = members.select(F.col("node").alias("doc_key")).distinct()
-    sets = saved(keyed.join(nodes, "doc_key").select(F.col("doc_key").alias("node"),
-                                                     F.arrow_udf(packed_set, "binary")("text").alias("items")), "shingles")
-    # First each member meets one other, the smallest of all its buckets.
-    tested = saved(members.where("pivot < node").groupBy("node").agg(F.min("pivot").alias("b"))
-                   .select(F.col("node").alias("a"), "b"), "pairs")
-    roots = saved(components(copies.union(_linked(tested, sets, percent))), "roots")
-    members = saved(_in_several(_with_roots(members.select("bucket", "node", "n"), roots)), "buckets")
-    members, roots, tested = _compare(members, roots, tested, sets, 1, percent)
-    if not members.isEmpty():
-        members = saved(_in_several(_with_roots(_rare_shingles(members, sets, percent), roots)), "buckets")
-    pivots = 1
-    while not members.isEmpty():
-        members, roots, tested = _compare(members, roots, tested, sets, pivots, percent)
-        pivots *= 16
-
-    return (sketches.join(roots, sketches["doc_key"] == roots["node"], "left")
-            .select("doc_key", "n_shingles", F.coalesce("root", "doc_key").alias("root")))
+    classes = saved(some.groupBy("set_id").agg(F.min("doc_key").alias("node"), F.max("doc_key").alias("last"), F.first("bands").alias("bands")), "classes")
+    buckets = classes.select("node", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").drop("last")
+    pairs = saved(buckets.join(shared, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
+
+    needed = saved(pairs.select(F.col("a").alias("doc_key")).union(pairs.select("b")).distinct(), "nodes")
+    sets = saved(having_keys(keyed, needed, "doc_key")
+                 .select(F.col("doc_key").alias("node"), F.arrow_udf(packed_set, "binary")("text").alias("items"))
+                 .where(F.octet_length("items") > 0).distinct(), "shingles")
+    compared = saved(_compared(pairs, sets, percent), "compared")
+
+    # Rows that share an id are one document, which links the sets of all its texts.
+    several = (some.groupBy("doc_key").agg(F.min(F.xxhash64("set_id")).alias("lo"), F.max(F.xxhash64("set_id")).alias("hi"))
+               .where("lo != hi").select("doc_key"))
+    same_id = some.join(several, "doc_key").join(classes, "set_id").select(F.col("doc_key").alias("a"), F.col("node").alias("b"))
+    roots = components(compared.where("linked").select("a", "b").union(same_id))
+    apart = _apart_pairs(compared, roots, percent)
+    if apart is not None:
+        links = saved(_compared(saved(apart, "pairs"), sets, percent).where("linked").select("a", "b"), "links")
+        if not links.isEmpty():
+            # The components found so far are the nodes of a second, much smaller graph.
+            ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab"]
+            merged = components(links.join(ends[0], "a", "left").join(ends[1], "b", "left")
+                                .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
+            merged = merged.select(F.col("node").alias("old"), F.col("root").alias("new"))
+            roots = (roots.join(merged, roots["root"] == merged["old"], "full")
+                     .select(F.coalesce("node", "old").alias("node"), F.coalesce("new", "root").alias("root")))
+
+    named = (classes.join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("root"), "node", "last")
+             .where("root < last").select("set_id", "root"))
+    return (sketches.join(named, "set_id", "left").select(
+        "doc_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc_key")).otherwise(F.col("doc_key")).alias("root")))
 
 
 def _real_id(key: str) -> Column:
@@ -242,16 +300,19 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with its columns unchanged.
 
     Of rows that repeat the kept doc_id or, without an id, the kept text, one stays.
-    Documents without words all stay.
+    Documents without words all stay. Further columns may have any names.
     """
-    groups = duplicate_groups(docs, CORPUS_PERCENT).where("n_shingles > 0").withColumnRenamed("doc_key", "__key")
-    dropped = groups.where("__key != root").select("__key").distinct()
-    repeated = groups.where("__key = root").groupBy("__key").count().where("count > 1").select("__key")
-    keyed = docs.withColumn("__key", _doc_key())
-    single = keyed.join(dropped.union(repeated), "__key", "left_anti")
+    key = free_name(docs, "doc_key")
+    groups = duplicate_groups(docs, CORPUS_PERCENT).where("n_shingles > 0").withColumnRenamed("doc_key", key)
+    groups = saved(groups, "groups")
+    dropped = groups.where(F.col(key) != F.col("root")).select(key).distinct()
+    repeated = groups.where(F.col(key) == F.col("root")).groupBy(key).count().where("count > 1").select(key)
+    keyed = docs.withColumn(key, _doc_key())
+    gone = saved(dropped.union(repeated), "dropped")
+    single = without_keys(keyed, gone, key)
     if not repeated.isEmpty():
-        single = single.unionByName(keyed.join(repeated, "__key").dropDuplicates(["__key"]))
-    return single.select(*docs.columns)
+        single = single.unionByName(keyed.join(repeated, key).dropDuplicates([key]))
+    return single.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import PUNCTUATION, WHITESPACE, char_classes, mix, ngrams, words_of
 
 _CLASSES = char_classes(WHITESPACE, PUNCTUATION)
+#: Texts of a training sample have at most so many bytes together.
+MAX_SAMPLE_BYTES = 64 << 20
 _REPEAT = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
@@ -65,14 +67,31 @@ def hashed_features(texts: pa.Array, bits: int, order: int, unit_length: bool,
         yield Features(bounds, (found & np.uint64((1 << bits) - 1)).astype(np.int32), values.astype(np.float32))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: int) -> DataFrame:
-    """Text and label of at most ``max_docs`` labelled documents, in order of a hash of their id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: int) -> pa.Table:
+    """Text and label (``__label``) of at most ``max_docs`` labelled documents, sorted by doc_id.
 
-    A document with several labels takes the smallest; null ids and labels are left
-    out. The chosen ids are few enough to broadcast, so no text is shuffled.
+    Documents are taken in order of a hash of their id. One with several labels takes the
+    smallest; null ids and labels are left out. See :func:`sample_texts` for the limit in bytes.
     """
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-              .groupBy("doc_id").agg(F.min(label).cast("int").alias("__label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "__label"))
+    return sample_texts(docs, labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+                        .groupBy("doc_id").agg(F.min(label).cast("int").alias("__label")), max_docs)
+
+
+def sample_texts(docs: DataFrame, ids: DataFrame, max_docs: int, max_bytes: int = MAX_SAMPLE_BYTES) -> pa.Table:
+    """Texts of at most ``max_docs`` documents of ``ids`` and ``max_bytes`` in all, sorted by doc_id.
+
+    ``ids`` has doc_id and a column ``__label``. A text that no longer fits is passed over. Of rows
+    that repeat an id, the smallest text counts. The chosen ids are few enough to broadcast, so
+    no text is shuffled to find them, and texts beyond the limit never reach the driver.
+    """
+    chosen = ids.withColumn("__order", F.xxhash64("doc_id")).orderBy("__order", "doc_id").limit(max_docs)
+    sizes = (docs.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "__label", "__order").agg(F.max("size").alias("size")).collect())
+    picked, free = [], max_bytes
+    for row in sorted(sizes, key=lambda r: (r["__order"], r["doc_id"])):
+        if (row["size"] or 0) <= free:
+            free -= row["size"] or 0
+            picked.append((row["doc_id"], row["__label"]))
+    few = docs.sparkSession.createDataFrame(picked, "doc_id bigint, __label int")
+    return (docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")
+            .groupBy("doc_id", "__label").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.boosting import BoostedTrees, fit_trees
+from ledgerlens.llm.features import sample_texts
 from ledgerlens.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -229,10 +230,8 @@ def fit(texts: list[str | None]) -> PersonalDataModel:
 
 def train(docs: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> PersonalDataModel:
     """Fit on at most ``max_docs`` documents, taken in order of a hash of their id."""
-    chosen = (docs.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
-    return fit(sample.sort_by("doc_id")["text"].to_pylist())
+    ids = docs.select("doc_id", F.lit(0).alias("__label")).where("doc_id is not null").distinct()
+    return fit(sample_texts(docs, ids, max_docs)["text"].to_pylist())
 
 
 def personal_data(model: PersonalDataModel, text: Column) -> Column:

@@ -60,7 +60,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN_DOCS) ->
 
     Without any labelled document every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, "quality", max_docs).toArrow().sort_by("doc_id")
+    sample = labelled_sample(docs, labels, "quality", max_docs)
     model = fit(sample["text"], sample["__label"].to_numpy())
     del sample
     pa.default_memory_pool().release_unused()

@@ -105,7 +105,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, alpha: float = 0.1) -> SeverityModel
 
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN_DOCS) -> SeverityModel:
     """Fit a model on at most ``max_docs`` rows of ``labels`` (doc_id, toxic) and their texts."""
-    sample = labelled_sample(docs, labels, "toxic", max_docs).toArrow().sort_by("doc_id")
+    sample = labelled_sample(docs, labels, "toxic", max_docs)
     model = fit(sample["text"], sample["__label"].to_numpy())
     del sample
     pa.default_memory_pool().release_unused()

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import quality, toxicity
+from ledgerlens.llm.features import sample_texts
 from ledgerlens.llm.ftrl import FtrlWeights
 from ledgerlens.llm.words import WHITESPACE, char_classes, words_of
 
@@ -70,3 +71,14 @@ def test_scores_are_defined_for_odd_rows(spark, make_docs, odd_rows, labelled):
     assert quality.keep_good(docs.limit(0), labels).columns == docs.columns
     severity = toxicity.toxicity(toxicity.train(docs, labels), docs["text"])
     assert all(0 <= r["s"]["severity"] <= 3 for r in docs.select(severity.alias("s")).collect())
+
+
+def test_training_samples_are_bounded_in_bytes(make_docs):
+    docs = make_docs([(i, "x" * (10 if i % 2 else 1000)) for i in range(40)] + [(1, "a"), (1, "b"), (50, None)])
+    ids = docs.selectExpr("doc_id", "0 as __label").distinct()
+    sample = sample_texts(docs, ids, 100, max_bytes=5500)
+    lengths = [len(t or "") for t in sample["text"].to_pylist()]
+    assert sum(lengths) <= 5500 and lengths.count(1000) == 5
+    # One text of each id, and all the short ones.
+    assert len(set(sample["doc_id"].to_pylist())) == len(lengths) == 26
+    assert len(sample_texts(docs, ids, 7)) == 7

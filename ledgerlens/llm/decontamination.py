@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import free_name, saved
 from ledgerlens.llm.words import PUNCTUATION, WHITESPACE, Words, char_classes, words_of
 from ledgerlens.session import table_path
 
@@ -46,8 +47,8 @@ MIN_ITEM_WORDS = 3
 MIN_PART_WORDS = 8
 #: A place is checked if it has so many of an item's rarest words, as a share of the item's length.
 RARE_SHARE = 0.15
-#: Benchmark items that one pass over the documents looks for.
-ITEMS_PER_PASS = 5_000
+#: Benchmark items are looked for in blocks, and one pass over the documents takes so many blocks.
+BLOCK_ITEMS, PASS_BLOCKS = 5_000, 4
 
 _CLASSES = char_classes(WHITESPACE + PUNCTUATION)
 _SHIFT = np.uint64(64 - TERM_BITS)
@@ -215,7 +216,7 @@ class Benchmark:
     items: list[np.ndarray]
     vectors: dict[int, np.ndarray]  # by steps of a window
     owners: dict[int, np.ndarray]
-    weights: np.ndarray  # items x terms: inverse frequency of the terms that an item has
+    terms: np.ndarray  # items x terms, a bit for every term that an item has
     idf: np.ndarray
     space: np.ndarray
     rare: RareWords
@@ -224,11 +225,11 @@ class Benchmark:
     def of(cls, ids: list, texts: pa.Array, idf: np.ndarray, basis: np.ndarray) -> Benchmark:
         space = (basis * idf[:, None]).astype(np.float32)
         items = [w.hashes[a:b] for w in words_of(texts, _CLASSES) for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
-        weights = np.zeros((len(items), 1 << TERM_BITS), np.float32)
+        has = np.zeros((len(items), 1 << TERM_BITS >> 3), np.uint8)
         vectors, owners = {SHORT_STEPS: [], LONG_STEPS: []}, {SHORT_STEPS: [], LONG_STEPS: []}
         for number, item in enumerate(items):
             terms = (item >> _SHIFT).astype(np.int64)
-            weights[number, terms] = idf[terms]
+            np.bitwise_or.at(has[number], terms >> 3, np.uint8(1) << (terms & 7).astype(np.uint8))
             steps = LONG_STEPS if len(item) >= LONG_STEPS * STEP else SHORT_STEPS
             size = steps * STEP
             last = max(len(item) - size, 0)
@@ -237,7 +238,7 @@ class Benchmark:
                 owners[steps].append(number)
         shaped = {k: _unit(np.array(v, np.float32).reshape(-1, DIMENSIONS)) for k, v in vectors.items()}
         return cls(ids, items, shaped, {k: np.array(v, np.int64) for k, v in owners.items()},
-                   weights, idf, space, RareWords.of(items, idf))
+                   has, idf, space, RareWords.of(items, idf))
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
         """Places of windows (in words of the slice) and the items that they may hold."""
@@ -259,7 +260,8 @@ class Benchmark:
                 at, owner = (close + first) * STEP * (size // 3), self.owners[size][vector]
                 shared = np.zeros(len(at), np.float32)
                 for k in range(size * STEP):
-                    shared += self.weights[owner, padded[at + k]]
+                    term = padded[at + k]
+                    shared += np.where(self.terms[owner, term >> 3] >> (term & 7).astype(np.uint8) & 1, self.idf[term], 0)
                 whole = np.minimum(weight[at + size * STEP] - weight[at], item_weight[owner])
                 good = shared >= MIN_SHARED * whole
                 yield from zip(at[good].tolist(), owner[good].tolist(), strict=True)
@@ -306,7 +308,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The benchmark's items in blocks that each fit in memory."""
     items = benchmark.select("item_id", "text").distinct()
-    blocks = -(-items.count() // ITEMS_PER_PASS)
+    blocks = -(-items.count() // BLOCK_ITEMS)
     for block in range(blocks):
         yield items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
 
@@ -321,29 +323,34 @@ def _finder(wanted: Benchmark, kind: pa.DataType) -> Callable[[pa.Array], pa.Arr
     return find
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with its leaked items: doc columns plus ``leaks``, an array of (item_id, overlap).
+def leaked_items(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
+    """Every row of ``docs`` with its leaked items in a new ``column``, an array of (item_id, overlap).
 
-    Null and empty texts and items leak nothing. Items without an id are searched like all others.
+    A column that already has this name is replaced. Null and empty texts and items leak
+    nothing. Items without an id are searched like all others.
     """
     item_type = dict(benchmark.dtypes)["item_id"]
     leaks_type = f"array<struct<item_id: {item_type}, overlap: double>>"
     idf = basis = None
-    leaks = F.lit(None).cast(leaks_type)
-    for block in _item_blocks(benchmark):
+    texts, found = docs, docs.withColumn(column, F.array().cast(leaks_type))
+    for number, block in enumerate(_item_blocks(benchmark)):
         if idf is None:
-            idf = inverse_frequencies(docs)
-            basis = latent_space(docs, idf)
+            idf = inverse_frequencies(texts)
+            basis = latent_space(texts, idf)
+        elif number % PASS_BLOCKS == 0:
+            # The items of earlier passes need not stay in memory.
+            found = saved(found, "leaks")
         wanted = Benchmark.of(block["item_id"].to_pylist(), block["text"].combine_chunks(), idf, basis)
         kind = pa.list_(pa.struct([("item_id", block.schema.field("item_id").type), ("overlap", pa.float64())]))
         own = F.arrow_udf(_finder(wanted, kind), leaks_type)("text")
-        leaks = F.concat(F.coalesce(leaks, F.array().cast(leaks_type)), own)
-    return docs.withColumn("leaks", F.coalesce(leaks, F.array().cast(leaks_type)))
+        found = found.withColumn(column, F.concat(F.col(f"`{column}`"), own))
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns unchanged."""
-    return leaked_items(docs.select("*"), benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    """The documents that hold no benchmark item, with their columns unchanged, whatever their names."""
+    column = free_name(docs, "leaks")
+    return leaked_items(docs, benchmark, column).where(F.size(column) == 0).drop(column)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ shard. The shards' results are ranked by exact cosines in double precision.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,9 @@ from ledgerlens.llm.hnsw import Graph, build_graph
 from ledgerlens.llm.storage import saved
 from ledgerlens.session import table_path
 
-#: Expected vectors of a shard, and queries of a block.
-SHARD_VECTORS = 8192
+#: Expected vectors of a shard, and queries of a block. Work grows with queries times shards, and
+#: within a shard only with the logarithm of its size, so a shard takes what a task can hold.
+SHARD_VECTORS = 65_536
 BLOCK_QUERIES = 4096
 #: Nodes that a search keeps; more find more of the true neighbours.
 SEARCH_WIDTH = 192
@@ -50,12 +52,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def _scaled(vectors: pa.Array) -> pa.Array:
+    """Vectors divided by a power of two, which changes no cosine, so that their largest component is below 1."""
+    sizes, values = np.diff(vectors.offsets.to_numpy()), vectors.flatten().to_numpy(zero_copy_only=False)
+    if not len(sizes):
+        return vectors
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), np.cumsum(sizes) - sizes))
+    # In two steps, as the power itself may be out of range.
+    half = np.repeat(exponents // 2, sizes)
+    values = np.ldexp(np.ldexp(values, -half), half - np.repeat(exponents, sizes))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
 def build_index(vectors: DataFrame, keep: int) -> DataFrame:
     """One row per shard: its graph, its vectors and, per vector, its smallest ``keep`` ids.
 
-    Equal vectors are one node; no search that returns fewer than ``keep`` rows needs
-    more of their ids. Vectors of different lengths never share a shard.
+    Vectors that are equal but for a power of two are one node; no search that returns fewer than
+    ``keep`` rows needs more of their ids. Vectors of different lengths never share a shard.
     """
+    vectors = vectors.withColumn("embedding", F.arrow_udf(_scaled, "array<double>")("embedding"))
     same = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = (vectors.withColumn("place", F.row_number().over(same)).where(F.col("place") <= keep)
              .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
@@ -106,12 +121,14 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 vectors = np.frombuffer(row["vectors"]).reshape(-1, row["dims"])
                 wanted = _unit(_matrix(asked.field("embedding"), row["dims"]))
                 query_ids = asked.field("vec_id").to_pylist()
-                near = _stored_graph(row, vectors).search(wanted.astype(np.float32), SEARCH_WIDTH)[:, :2 * k + 2]
+                near = _stored_graph(row, vectors).search(wanted.astype(np.float32), SEARCH_WIDTH)
                 found = []
                 for query_id, query, nodes in zip(query_ids, wanted, near, strict=True):
                     nodes = nodes[nodes >= 0]
-                    for node, score in zip(nodes, _unit(vectors[nodes]) @ query, strict=True):
-                        found += [(query_id, other, score) for other in row["ids"][node] if other != query_id]
+                    # Exact scores of all nodes found; only the k best ids of this shard can be in the result.
+                    own = [(-score, other) for node, score in zip(nodes, (_unit(vectors[nodes]) * query).sum(axis=1).tolist(), strict=True)
+                           for other in row["ids"][node] if other != query_id]
+                    found += [(query_id, other, -score) for score, other in heapq.nsmallest(k, own)]
                 columns = zip(*found, strict=True) if found else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND.types, strict=True)],
                                                  schema=_FOUND)

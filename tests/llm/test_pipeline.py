@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerlens.llm.tokens import default_tokenizer, encoder
 
@@ -18,6 +20,8 @@ def test_pipeline_keeps_clean_documents_once(spark, make_docs, odd_rows, scratch
     copies = {i: good[i - 400] for i in range(500, 520)}
     leaks = {i: f"{prose(rnd, 40)} {item} {prose(rnd, 40)}" for i in range(600, 605)}
     docs = make_docs([*(good | poor | copies | leaks).items(), *odd_rows])
+    # Columns that stages could use themselves come through unchanged.
+    docs = docs.withColumns({"leaks": F.col("doc_id") * 2, "__key": F.lit("own"), "doc_key": F.lit(1), "root": F.lit(None).cast("int")})
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(i, int(i in good), 0) for i in good | poor], "doc_id bigint, quality int, toxic int") \
         .write.parquet(f"{scratch_dir}/labels.parquet")
@@ -25,6 +29,8 @@ def test_pipeline_keeps_clean_documents_once(spark, make_docs, odd_rows, scratch
 
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), scratch_dir).columns == docs.columns
+        some = stage(spark, docs, scratch_dir)
+        assert some.where("doc_id is not null and not leaks <=> doc_id * 2 or __key != 'own' or doc_key != 1 or root is not null").isEmpty()
 
     pieces = corpus_pipeline.run(spark, scratch_dir).toPandas()
     packed = set(pieces["doc_id"].dropna().astype(int))

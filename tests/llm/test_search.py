@@ -6,8 +6,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import personal_data
+from ledgerlens.llm import decontamination, personal_data
 from ledgerlens.llm.decontamination import drop_contaminated, leaked_items
 from ledgerlens.llm.nearest import build_index, search_index, usable_vectors
 
@@ -38,6 +39,68 @@ def test_neighbours_match_brute_force(spark):
     assert build_index(usable.limit(0), 6).count() == 0
 
 
+def test_equal_cosines_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    base, others = rng.standard_normal(16), rng.standard_normal((300, 16))
+    # Copies scaled by powers of two, their ids in no order of scale.
+    rows = [(1000 - i, (base * 2.0 ** (i * 7 % 60 - 30)).tolist()) for i in range(60)]
+    rows += [(2000 + i, v.tolist()) for i, v in enumerate(others)] + [(5000, (base * 3).tolist())]
+    usable = usable_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    found = search_index(build_index(usable, 6), usable.where("vec_id in (941, 990)"), 5).collect()
+    for query, best in ((941, [942, 943, 944, 945, 946]), (990, [941, 942, 943, 944, 945])):
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
+
+
+def longest_common(a: list[str], b: list[str]) -> tuple[float, float]:
+    """Greatest share of ``a``, and of its last quarter, in common subsequences with ``b``."""
+    def length(x):
+        row = [0] * (len(b) + 1)
+        for word in x:
+            above = row[:]
+            for j, other in enumerate(b):
+                row[j + 1] = above[j] + 1 if word == other else max(above[j + 1], row[j])
+        return row[-1] / len(x)
+    return length(a), length(a[-max(len(a) // 4, 1):])
+
+
+def test_leaks_agree_with_a_search_of_all_stretches(make_docs, spark):
+    rnd = random.Random(21)
+    items = [prose(rnd, rnd.randint(8, 30)) for _ in range(25)]
+    texts = []
+    for i in range(120):
+        words = rnd.choice(items).split()
+        for at in rnd.sample(range(len(words)), int(len(words) * rnd.random() * 0.6)):
+            words[at] = prose(rnd, 1)
+        texts.append(f"{prose(rnd, rnd.randint(0, 50))} {' '.join(words)} {prose(rnd, rnd.randint(0, 50))}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r["doc_id"], x["item_id"]) for r in leaked_items(make_docs(list(enumerate(texts))), benchmark).collect() for x in r["leaks"]}
+    close, anywhere = set(), set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k, item in enumerate(map(str.split, items)):
+            if not longest_common(item, words)[0] >= 0.7:
+                continue
+            anywhere.add((i, k))
+            if any(min(share - 0.7, answer - 0.75) >= 0 for share, answer in
+                   (longest_common(item, words[at:at + len(item)]) for at in range(len(words)))):
+                close.add((i, k))
+    assert len(close) > 40
+    assert close <= found <= anywhere
+
+
+def test_many_items_take_several_passes(make_docs, spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 3)
+    monkeypatch.setattr(decontamination, "PASS_BLOCKS", 2)
+    rnd = random.Random(22)
+    items = [prose(rnd, 12) for _ in range(20)]
+    docs = make_docs([(i, f"{prose(rnd, 20)} {t}") for i, t in enumerate(items)])
+    docs = docs.withColumn("leaks", F.lit("mine")).withColumn("LEAKS_", F.lit(1))
+    benchmark = spark.createDataFrame(list(enumerate(items[:15])), "item_id bigint, text string")
+    kept = drop_contaminated(docs, benchmark)
+    assert kept.dtypes == docs.dtypes
+    assert {(r["doc_id"], r["leaks"]) for r in kept.collect()} == {(i, "mine") for i in range(15, 20)}
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark, make_docs, odd_rows):
     rnd = random.Random(8)
     items = [prose(rnd, n) for n in (15, 30, 60)]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ BANDS = (28, 6)
 WIDE_BANDS = (34, 5)
 #: Differences are counted by hash in a table of this many places (as a power of two).
 COUNT_BITS = 20
+#: Rows whose shingles are held in memory together.
+SLICE_ROWS = 500
 #: Stand-ins for null ids start here, above every real id.
 NO_ID = 1 << 62
 
@@ -104,9 +107,21 @@ def sketch(texts: pa.Array, shape: tuple[int, int] = BANDS) -> pa.Array:
                                       ["n_shingles", "set_id", "bands"])
 
 
+def _packed(sets: list[np.ndarray]) -> pa.Array:
+    """Arrays of 64-bit integers as one binary column, built in one piece."""
+    ends = np.cumsum([0, *(8 * len(x) for x in sets)])
+    data = np.concatenate([np.zeros(0, np.uint64), *sets])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sets), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def packed_set(texts: pa.Array) -> pa.Array:
     """Each text's shingle set as sorted 64-bit integers."""
-    return pa.array([items.tobytes() for items in shingle_sets(texts)], pa.binary())
+    sets = shingle_sets(texts)
+    return _joined([_packed(part) for part in iter(lambda: list(islice(sets, SLICE_ROWS)), [])], pa.binary())
 
 
 def compare(left: bytes, right: bytes, percent: int) -> tuple[bool, np.ndarray]:
@@ -124,9 +139,13 @@ def compare(left: bytes, right: bytes, percent: int) -> tuple[bool, np.ndarray]:
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the shingle sets of node pairs (a, b): adds ``linked`` and ``b``'s set and the differences."""
     def each(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = [compare(a.as_buffer(), b.as_buffer(), percent) for a, b in zip(left, right, strict=True)]
-        return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.bool_()),
-                                           pa.array([x.tobytes() for _, x in found], pa.binary())], ["linked", "differences"])
+        linked, differences = [], []
+        for start in range(0, len(left), SLICE_ROWS):
+            found = [compare(a.as_buffer(), b.as_buffer(), percent)
+                     for a, b in zip(left[start:start + SLICE_ROWS], right[start:start + SLICE_ROWS], strict=True)]
+            linked += [x for x, _ in found]
+            differences.append(_packed([x for _, x in found]))
+        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), _joined(differences, pa.binary())], ["linked", "differences"])
 
     a, b = (sets.select(F.col("node").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
     compared = F.arrow_udf(each, "linked boolean, differences binary")("a_items", "b_items")
@@ -144,6 +163,13 @@ def _keys(pivots: np.ndarray, packed: list[pa.BinaryScalar]) -> tuple[np.ndarray
     return row, mix(np.concatenate([np.zeros(0, np.uint64), *sets]) ^ mix(pivots.view(np.uint64))[row])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shorter batches, as each row brings hundreds of shingles."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _place(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
@@ -155,7 +181,7 @@ def difference_counts(members: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             _, keys = _keys(batch["pivot"].to_numpy(), batch["differences"])
             table += np.bincount(_place(keys), minlength=len(table))
         some = np.flatnonzero(table)
@@ -194,7 +220,7 @@ def rarest_differences(members: pa.RecordBatch, counts: np.ndarray, percent: int
 def _index(members: DataFrame, counts: np.ndarray, percent: int, searching: bool) -> DataFrame:
     """Members by their rarest differences; those ``searching`` are apart from their pivot."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             apart = batch["apart"].to_numpy(zero_copy_only=False)
             for partner_apart, row, keys, left in rarest_differences(batch, counts, percent):
                 # A key also says whether the found member is apart from the pivot.
@@ -266,7 +292,7 @@ def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     needed = saved(pairs.select(F.col("a").alias("doc_key")).union(pairs.select("b")).distinct(), "nodes")
     sets = saved(having_keys(keyed, needed, "doc_key")
                  .select(F.col("doc_key").alias("node"), F.arrow_udf(packed_set, "binary")("text").alias("items"))
-                 .where(F.octet_length("items") > 0).distinct(), "shingles")
+                 .distinct(), "shingles").where(F.octet_length("items") > 0)
     compared = saved(_compared(pairs, sets, percent), "compared")
 
     # Rows that share an id are one document, which links the sets of all its texts.

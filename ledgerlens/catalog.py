@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import (audits, documents, events, invoice_loads, invoice_quality,
-                              invoice_reports, invoice_streams, invoice_trends, models, notes,
+from ledgerlens.plans import (audits, documents, events, invoice_history, invoice_loads,
+                              invoice_quality, invoice_reports, invoice_streams, invoice_trends, models, notes,
                               orders, receivables)
 
 
@@ -55,6 +55,11 @@ REPORTS: dict[str, Report] = {
                                   invoice_quality.SEGMENT_VALUE_AUDIT_SQL),
     "account_name_duplicates": Report(invoice_quality.account_name_duplicates),
     "note_word_counts": Report(notes.note_word_counts),
+    # invoice histories
+    "invoice_status_periods": Report(invoice_history.invoice_status_periods, invoice_history.INVOICE_STATUS_PERIODS_SQL),
+    "payment_survival_curve": Report(invoice_history.payment_survival_curve, invoice_history.PAYMENT_SURVIVAL_CURVE_SQL),
+    "credit_note_matching": Report(invoice_history.credit_note_matching),
+    "account_revenue_bridge": Report(invoice_history.account_revenue_bridge, invoice_history.ACCOUNT_REVENUE_BRIDGE_SQL),
     # grouped reports
     "invoice_summary_by_segment_month": Report(
         invoice_reports.invoice_summary_by_segment_month,

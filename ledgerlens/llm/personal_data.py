@@ -2,16 +2,15 @@
 
 Emails, addresses, card and phone numbers follow fixed rules. Other identifiers have no
 fixed form, so generators propose every token, value or group of numbers that holds a
-digit, and boosted trees judge each proposal by its format and its surroundings. The
-trees learn from the rules' own matches and from values that are named as secrets. Such
-named values are secrets whatever their format, so they need no digit and no judgement.
+digit and every value that is named as a secret, and boosted trees judge each proposal by
+its format and its surroundings, its name included. The trees learn from the rules' own
+matches, from named values and from a known form of keys; cut-offs are set on documents that
+they have not seen.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +28,10 @@ KINDS = ("email", "ip", "card", "phone")
 LEARNED = "secret"
 #: The trees learn from the candidates of at most so many documents.
 MAX_TRAIN_DOCS = 5_000
+#: Of more candidates than this, a random choice serves for training.
+MAX_TRAIN_CANDIDATES = 100_000
+#: Features of a candidate, and which of them is its generator.
+N_FEATURES, GENERATOR = 16, 14
 #: A generator's cut-off keeps at least this precision on documents set aside.
 MIN_PRECISION = 0.98
 
@@ -46,7 +49,7 @@ _SPACE = re.compile(r"\s")
 _NAMED = re.compile(r"(?:password|passwd|pwd|token|secret|key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?$", re.IGNORECASE)
 _ASSIGNED = re.compile(r"[=:]\s{0,2}[\"']?")
 _DELIMITER = re.compile(r"[\s&,;\"'()\[\]{}<>]")
-_KEY_FORM = re.compile(r"AKIA[A-Z0-9]{16}$")
+_KEY_FORM = re.compile(r"AKIA[A-Z0-9]{16}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -138,27 +141,65 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
             yield *found.span(), 2
 
 
-def features(text: str, start: int, end: int, generator: int) -> list[float]:
-    """Format of a candidate and of the characters around it."""
-    value = text[start:min(end, start + 200)]
-    n, counts = len(value), Counter(value)
-    digits = sum(map(str.isdigit, value))
-    upper, lower = sum(map(str.isupper, value)), sum(map(str.islower, value))
-    switches = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:], strict=False))
-    entropy = -sum(c / n * math.log2(c / n) for c in counts.values())
-    number = _NOT_DIGIT.sub("", value)
-    before = text[max(0, start - 4):start]
-    return [end - start, digits / n, upper / n, lower / n, (n - digits - upper - lower) / n, switches / n, entropy,
-            value.count("."), value.count("-"), float("@" in value),
-            float(len(number) >= 12 and passes_luhn(number)), float(before[-1:] in "=:\"'"),
-            float("=" in before or ":" in before), float(text[end:end + 1] in "\"'"), float(generator)]
+def features(text: str, spans: np.ndarray) -> np.ndarray:
+    """Format of candidates (rows of start, end, generator) and of the characters around them.
 
-
-def seems_private(text: str, start: int, end: int, rules: list[Span]) -> bool:
-    """Training label: the candidate covers a rule's match or is a secret by its name or form."""
-    return (any(a < end and start < b and b - a >= 0.8 * (end - start) for a, b, _ in rules)
-            or named_secret(text, start, end)
-            or bool(_KEY_FORM.match(text[start:end])))
+    Everything comes from running counts over the text, so long and nested candidates cost no more.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    start, end, generator = spans.T
+    n = end - start
+    digit = (codes >= 48) & (codes <= 57)
+    switch = np.zeros(len(codes), bool)
+    switch[1:] = digit[1:] != digit[:-1]
+    _, which, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    rarity = np.log2(len(codes) / counts)[which]
+
+    def inside(values: np.ndarray, first: np.ndarray = start) -> np.ndarray:
+        upto = np.concatenate([[0], np.cumsum(values)])
+        return upto[end] - upto[first]
+
+    digits, upper, lower = inside(digit), inside((codes >= 65) & (codes <= 90)), inside((codes >= 97) & (codes <= 122))
+    places = np.flatnonzero(digit)
+    first_digit = np.searchsorted(places, start)
+    luhn = np.zeros(len(spans), bool)
+    for i in np.flatnonzero((digits >= 12) & (digits <= 19)):
+        luhn[i] = passes_luhn("".join(map(chr, codes[places[first_digit[i]:first_digit[i] + digits[i]]])))
+    assigned = np.concatenate([[0], np.cumsum(np.isin(codes, [ord("="), ord(":")]))])
+    quote, opening = np.isin(codes, [ord("'"), ord('"')]), np.isin(codes, list(map(ord, "=:\"'")))
+    named = [named_secret(text, a, b) for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+    return np.stack([n, digits / n, upper / n, lower / n, (n - digits - upper - lower) / n,
+                     inside(switch, np.minimum(start + 1, end)) / n, inside(rarity) / n,
+                     inside(codes == ord(".")), inside(codes == ord("-")), inside(codes == ord("@")) > 0, luhn,
+                     (start > 0) & opening[start - 1], assigned[start] > assigned[np.maximum(start - 4, 0)],
+                     np.append(quote, False)[end], generator, named], axis=1).astype(float)
+
+
+def _greatest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Greatest of ``values`` in each range [first, last); 0 for an empty one."""
+    found, levels = np.zeros(len(first), np.int64), [values]
+    while 2 ** len(levels) <= len(values):
+        half = 2 ** (len(levels) - 1)
+        levels.append(np.maximum(levels[-1][:-half], levels[-1][half:]))
+    some = np.flatnonzero(last > first)
+    level = np.frexp((last - first)[some])[1] - 1
+    for k in np.unique(level):
+        at = some[level == k]
+        found[at] = np.maximum(levels[k][first[at]], levels[k][last[at] - 2 ** k])
+    return found
+
+
+def seem_private(text: str, spans: np.ndarray, rules: list[Span]) -> np.ndarray:
+    """Training labels: a candidate covers a rule's match or is a secret by its name or form."""
+    start, end, _ = spans.T
+    private = np.array([named_secret(text, a, b) or bool(_KEY_FORM.fullmatch(text, a, b))
+                        for a, b in zip(start.tolist(), end.tolist(), strict=True)])
+    for kind in KINDS:
+        # Matches of one kind do not overlap, so both their starts and ends ascend.
+        own = np.array([(a, b) for a, b, k in rules if k == kind], np.int64).reshape(-1, 2)
+        touched = _greatest(own[:, 1] - own[:, 0], np.searchsorted(own[:, 1], start, "right"), np.searchsorted(own[:, 0], end))
+        private |= touched >= np.maximum(0.8 * (end - start), 1)
+    return private
 
 
 @dataclass
@@ -173,14 +214,14 @@ class PersonalDataModel:
         rules = rule_spans(text)
         taken = [(a, b) for a, b, _ in rules]
         found = [(*s, True) for s in rules]
-        proposed = list(candidates(text))
-        if proposed:
-            scores = self.trees.scores(np.array([features(text, *c) for c in proposed]))
-            named = [named_secret(text, *c[:2]) for c in proposed]
-            # Named secrets go first, and of equals the longer.
-            good = sorted((not name, 0 if name else -score, c[0], -c[1]) for name, score, c in zip(named, scores, proposed, strict=True)
-                          if name or score >= self.cutoffs[c[2]])
-            chosen = without_overlaps([(a, -b) for _, _, a, b in good], taken)
+        proposed = np.array(list(candidates(text)), np.int64).reshape(-1, 3)
+        if len(proposed):
+            rows = features(text, proposed)
+            scores = self.trees.scores(rows)
+            good = scores >= self.cutoffs[proposed[:, 2]]
+            # Of what the trees accept, named values go first, and of equals the longer.
+            order = np.lexsort((-proposed[:, 1], proposed[:, 0], -scores, -rows[:, -1]))
+            chosen = without_overlaps(proposed[order[good[order]], :2].tolist(), taken)
             found += [(a, b, LEARNED, False) for a, b in chosen]
         return sorted(found, key=lambda s: (s[0], (*KINDS, LEARNED).index(s[2])))
 
@@ -204,18 +245,21 @@ def without_overlaps(wanted: list[tuple[int, int]], taken: list[tuple[int, int]]
 
 def fit(texts: list[str | None]) -> PersonalDataModel:
     """Train on the candidates of some texts; every fourth text only sets the cut-offs."""
-    rows, labels, generators, aside = [], [], [], []
+    rows, labels, aside = [np.zeros((0, N_FEATURES))], [np.zeros(0, bool)], [np.zeros(0, bool)]
     for i, text in enumerate(texts):
-        rules = rule_spans(text or "")
-        for start, end, generator in candidates(text or ""):
-            rows.append(features(text, start, end, generator))
-            labels.append(seems_private(text, start, end, rules))
-            generators.append(generator)
-            aside.append(i % 4 == 3)
+        spans = np.array(list(candidates(text or "")), np.int64).reshape(-1, 3)
+        if len(spans):
+            rows.append(features(text, spans))
+            labels.append(seem_private(text, spans, rule_spans(text)))
+            aside.append(np.full(len(spans), i % 4 == 3))
+    x, y, aside = np.concatenate(rows), np.concatenate(labels).astype(float), np.concatenate(aside)
+    if len(x) > MAX_TRAIN_CANDIDATES:
+        some = np.random.default_rng(3).choice(len(x), MAX_TRAIN_CANDIDATES, replace=False)
+        x, y, aside = x[some], y[some], aside[some]
+    kind = x[:, GENERATOR]
     cutoffs = np.full(3, 2.0)  # nothing is selected unless documents set aside support it
-    if not rows:
+    if not len(x):
         return PersonalDataModel(BoostedTrees(), cutoffs)
-    x, y, kind, aside = np.array(rows), np.array(labels, float), np.array(generators), np.array(aside)
     trees = fit_trees(x[~aside], y[~aside])
     scores = trees.scores(x)
     for generator in range(3):

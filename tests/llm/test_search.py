@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -165,19 +166,48 @@ def test_luhn():
     assert personal_data.passes_luhn("4111111111111111") and not personal_data.passes_luhn("4111111111111112")
 
 
-def test_secrets_inside_compact_text_are_found():
-    # Made-up credentials.
-    texts = {"see https://a.example/?token=ab12cd34ef&lang=en now": "ab12cd34ef",
-             '{"password":"s3cret99","id":7}': "s3cret99",
-             "login password=correcthorse ok": "correcthorse",
-             "secret : 'horsebattery', staple": "horsebattery"}
-    model = personal_data.fit([])
-    for text, secret in texts.items():
-        assert [text[a:b] for a, b, _, _ in model.spans(text)] == [secret]
-    # Values without such a name are proposed too, for the trees to judge.
-    text = "/?sid=ab12cd34ef&lang=en"
-    assert "ab12cd34ef" in {text[a:b] for a, b, _ in personal_data.candidates(text)}
+def made_up_secrets(rnd: random.Random, n: int) -> list[tuple[str, str]]:
+    """Texts with one made-up credential each, in several notations, and the credential."""
+    forms = ["see https://a.example/?token={}&lang=en now", '{{"password":"{}","id":7}}', "login password={} ok", "secret : '{}', staple"]
+    letters = ["0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"]
+    secrets = ["".join(rnd.choices(letters[i % 2], k=rnd.randint(8, 24))) for i in range(n)]
+    return [(f"{prose(rnd, 9)} at 10:30, lang=english, item 4:{i % 9} {forms[i // 2 % 4].format(s)} {prose(rnd, 5)}", s) for i, s in enumerate(secrets)]
+
+
+def test_trees_find_secrets_in_texts_they_have_not_seen():
+    made_up = made_up_secrets(random.Random(31), 1200)
+    model = personal_data.fit([t for t, _ in made_up[:800]])
+    found = [[text[a:b] for a, b, _, _ in model.spans(text)] for text, _ in made_up[800:]]
+    assert sum([s] == f for f, (_, s) in zip(found, made_up[800:], strict=True)) >= 0.98 * 400
     assert model.spans("lang=english at 10:30, ratio 4:3") == []
+    # Without training nothing is accepted, whatever its name; other values are proposed too.
+    text = "/?sid=ab12cd34ef&token=ab12cd34ef"
+    assert personal_data.fit([]).spans(text) == []
+    assert (6, 16, 1) in set(personal_data.candidates(text))
+
+
+def test_telling_parts_late_in_a_long_value_count():
+    long = "a" * 300
+    rows = personal_data.features(f"x={long} y={long}1B2C3", np.array([(2, 302, 1), (305, 610, 1)]))
+    assert rows[0, 1] == 0 and rows[1, 1] > 0 and rows[1, 5] > 0
+
+
+def test_labels_match_a_comparison_with_every_rule():
+    rnd = random.Random(32)
+    # Made-up addresses and numbers, glued together at random.
+    parts = ["a@b.c", "x.y@mail.example.com", "=", ":", " ", "10.0.0.1", "4111111111111111", "+1 555 010 9999", "k1", ",", "token=", "s3cretvalue"]
+    for _ in range(500):
+        text = "".join(rnd.choices(parts, k=rnd.randint(1, 25)))
+        spans, rules = np.array(list(personal_data.candidates(text)), np.int64).reshape(-1, 3), personal_data.rule_spans(text)
+        want = [any(a < end and start < b and b - a >= 0.8 * (end - start) for a, b, _ in rules)
+                or personal_data.named_secret(text, start, end) for start, end, _ in spans.tolist()]
+        assert not len(spans) or personal_data.seem_private(text, spans, rules).tolist() == want
+
+
+def test_long_texts_full_of_addresses_train_quickly():
+    began = time.monotonic()
+    personal_data.fit(["me.1@mail.example.com " * 45_000, "a1=" * 300_000])
+    assert time.monotonic() - began < 60
 
 
 def test_redaction_covers_rules_and_learned_secrets(make_docs, odd_rows):

@@ -107,60 +107,34 @@ def sketch(texts: pa.Array, shape: tuple[int, int] = BANDS) -> pa.Array:
                                       ["n_shingles", "set_id", "bands"])
 
 
-def _packed(sets: list[np.ndarray]) -> pa.Array:
-    """Arrays of 64-bit integers as one binary column, built in one piece."""
-    ends = np.cumsum([0, *(8 * len(x) for x in sets)])
-    data = np.concatenate([np.zeros(0, np.uint64), *sets])
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sets), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
-
-
-def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-
-def packed_set(texts: pa.Array) -> pa.Array:
-    """Each text's shingle set as sorted 64-bit integers."""
-    sets = shingle_sets(texts)
-    return _joined([_packed(part) for part in iter(lambda: list(islice(sets, SLICE_ROWS)), [])], pa.binary())
-
-
-def compare(left: bytes, right: bytes, percent: int) -> tuple[bool, np.ndarray]:
-    """Whether two packed sets are similar enough for a link, and the shingles that only one has."""
-    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-    places = np.searchsorted(b, a)
-    places[places == len(b)] = 0
-    common = b[places] == a
-    only_b = np.ones(len(b), bool)
-    only_b[places[common]] = False
-    shared = int(common.sum())
-    return 100 * shared >= percent * (len(a) + len(b) - shared), np.concatenate([a[~common], b[only_b]])
+def listed_sets(texts: pa.Array) -> pa.Array:
+    """Each text's shingle set as a list of 64-bit integers."""
+    parts, sets = [], shingle_sets(texts)
+    while some := list(islice(sets, SLICE_ROWS)):
+        ends = np.cumsum([0, *map(len, some)])
+        parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(some).view(np.int64))))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the shingle sets of node pairs (a, b): adds ``linked`` and ``b``'s set and the differences."""
-    def each(left: pa.Array, right: pa.Array) -> pa.Array:
-        linked, differences = [], []
-        for start in range(0, len(left), SLICE_ROWS):
-            found = [compare(a.as_buffer(), b.as_buffer(), percent)
-                     for a, b in zip(left[start:start + SLICE_ROWS], right[start:start + SLICE_ROWS], strict=True)]
-            linked += [x for x, _ in found]
-            differences.append(_packed([x for _, x in found]))
-        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), _joined(differences, pa.binary())], ["linked", "differences"])
-
-    a, b = (sets.select(F.col("node").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
-    compared = F.arrow_udf(each, "linked boolean, differences binary")("a_items", "b_items")
+    """Compare the shingle sets of node pairs (a, b): whether they are ``linked``, and their ``differences``.
+
+    ``pivot`` identifies b's set, as a node has several if its id is repeated.
+    """
+    a, b = (sets.select(F.col("node").alias(x), F.col("items").alias(f"{x}_items"), F.size("items").cast("bigint").alias(f"{x}_n"))
+            for x in "ab")
+    differences = F.concat(F.array_except("a_items", "b_items"), F.array_except("b_items", "a_items"))
+    # Both sets together have shared * 2 + differences elements.
+    shared = (F.col("a_n") + F.col("b_n") - F.size("differences")) / 2
     return (pairs.join(a, "a").join(b, "b")
-            .select("a", "b", (F.octet_length("a_items") / 8).cast("bigint").alias("a_n"),
-                    (F.octet_length("b_items") / 8).cast("bigint").alias("b_n"),
-                    F.xxhash64("b_items").alias("pivot"), compared.alias("c"))
-            .select("a", "b", "a_n", "b_n", "pivot", "c.*"))
+            .select("a", "b", "a_n", "b_n", F.xxhash64("b_items").alias("pivot"), differences.alias("differences"))
+            .withColumn("linked", 100 * shared >= percent * (shared + F.size("differences"))))
 
 
-def _keys(pivots: np.ndarray, packed: list[pa.BinaryScalar]) -> tuple[np.ndarray, np.ndarray]:
+def _keys(pivots: np.ndarray, differences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and join keys of the differences of several rows."""
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in packed]
-    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    return row, mix(np.concatenate([np.zeros(0, np.uint64), *sets]) ^ mix(pivots.view(np.uint64))[row])
+    row = np.repeat(np.arange(len(differences)), np.diff(differences.offsets.to_numpy()))
+    return row, mix(differences.flatten().to_numpy().view(np.uint64) ^ mix(pivots.view(np.uint64))[row])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +204,7 @@ def _index(members: DataFrame, counts: np.ndarray, percent: int, searching: bool
                 row, left = row[kept], left[kept]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), *(batch[name].take(pa.array(row)) for name in ("a", "root", "a_n")),
-                     pa.array(np.diff(np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 8 for x in batch["differences"]])]))[row]),
+                     pa.array(np.diff(batch["differences"].offsets.to_numpy()).astype(np.int64)[row]),
                      pa.array(left)], ["key", "node", "root", "n", "many", "left"])
 
     return members.mapInArrow(index, "key bigint, node bigint, root bigint, n bigint, many bigint, left bigint")
@@ -243,7 +217,7 @@ def _apart_pairs(compared: DataFrame, roots: DataFrame, percent: int) -> DataFra
                .join(roots.select(F.col("node").alias("b"), F.col("root").alias("b_root")), "b", "left")
                .withColumn("root", F.coalesce("root", "a"))
                .withColumn("apart", F.col("root") != F.coalesce("b_root", "b")))
-    own = F.octet_length("differences") / 8 - F.col("a_n") * share
+    own = F.size("differences") - F.col("a_n") * share
     mixed = (members.groupBy("pivot").agg(F.max("apart").alias("some"), F.min(F.when(~F.col("apart"), own)).alias("least"))
              .where("some").select("pivot", F.coalesce("least", F.lit(float("inf"))).alias("least")))
     members = saved(members.join(mixed, "pivot").select("pivot", "a", "root", "a_n", "b_n", "apart", "least", "differences"), "members")
@@ -291,8 +265,8 @@ def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
 
     needed = saved(pairs.select(F.col("a").alias("doc_key")).union(pairs.select("b")).distinct(), "nodes")
     sets = saved(having_keys(keyed, needed, "doc_key")
-                 .select(F.col("doc_key").alias("node"), F.arrow_udf(packed_set, "binary")("text").alias("items"))
-                 .distinct(), "shingles").where(F.octet_length("items") > 0)
+                 .select(F.col("doc_key").alias("node"), F.arrow_udf(listed_sets, "array<bigint>")("text").alias("items"))
+                 .distinct(), "shingles").where(F.size("items") > 0)
     compared = saved(_compared(pairs, sets, percent), "compared")
 
     # Rows that share an id are one document, which links the sets of all its texts.

@@ -30,6 +30,8 @@ from ledgerlens.session import table_path
 TERM_BITS = 14
 DIMENSIONS = 32
 PASSAGE_WORDS = 32
+#: Every word takes a row of DIMENSIONS numbers, so documents are taken in slices of about so many bytes.
+SLICE_BYTES = 1 << 18
 #: Documents are read in steps of so many words; windows take 3 or 6 steps.
 STEP = 4
 SHORT_STEPS, LONG_STEPS = 3, 6
@@ -100,7 +102,7 @@ def latent_space(docs: DataFrame, idf: np.ndarray, seed: int = 11) -> np.ndarray
         weighted = (start * idf[:, None]).astype(np.float32)
         product = np.zeros((1 << TERM_BITS, DIMENSIONS))
         for batch in batches:
-            for words in words_of(batch["text"], _CLASSES):
+            for words in words_of(batch["text"], _CLASSES, size=SLICE_BYTES):
                 if not len(words.hashes):
                     continue
                 terms, passage = _terms(words), _passages(words)
@@ -217,6 +219,7 @@ class Benchmark:
     vectors: dict[int, np.ndarray]  # by steps of a window
     owners: dict[int, np.ndarray]
     terms: np.ndarray  # items x terms, a bit for every term that an item has
+    item_weights: np.ndarray  # inverse frequencies of all words of each item
     idf: np.ndarray
     space: np.ndarray
     rare: RareWords
@@ -238,7 +241,7 @@ class Benchmark:
                 owners[steps].append(number)
         shaped = {k: _unit(np.array(v, np.float32).reshape(-1, DIMENSIONS)) for k, v in vectors.items()}
         return cls(ids, items, shaped, {k: np.array(v, np.int64) for k, v in owners.items()},
-                   has, idf, space, RareWords.of(items, idf))
+                   has, np.array([idf[(x >> _SHIFT).astype(np.int64)].sum() for x in items]), idf, space, RareWords.of(items, idf))
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
         """Places of windows (in words of the slice) and the items that they may hold."""
@@ -247,7 +250,6 @@ class Benchmark:
         values = self.space[padded]
         values[len(terms):] = 0
         weight = np.concatenate([[0.0], np.cumsum(np.where(np.arange(len(padded)) < len(terms), self.idf[padded], 0))])
-        item_weight = np.array([self.idf[(x >> _SHIFT).astype(np.int64)].sum() for x in self.items])
         steps = values.reshape(-1, STEP, DIMENSIONS).sum(axis=1)
         for size, vectors in self.vectors.items():
             if not len(vectors):
@@ -262,7 +264,7 @@ class Benchmark:
                 for k in range(size * STEP):
                     term = padded[at + k]
                     shared += np.where(self.terms[owner, term >> 3] >> (term & 7).astype(np.uint8) & 1, self.idf[term], 0)
-                whole = np.minimum(weight[at + size * STEP] - weight[at], item_weight[owner])
+                whole = np.minimum(weight[at + size * STEP] - weight[at], self.item_weights[owner])
                 good = shared >= MIN_SHARED * whole
                 yield from zip(at[good].tolist(), owner[good].tolist(), strict=True)
 
@@ -278,7 +280,7 @@ class Benchmark:
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """Document number, item number and the share of the item's words found in order."""
-        for words in words_of(texts, _CLASSES):
+        for words in words_of(texts, _CLASSES, size=SLICE_BYTES):
             best: dict[tuple[int, int], float] = {}
             tried = set()
             for at, item in self.candidates(words):

@@ -113,11 +113,14 @@ def doc_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
         start = end
 
 
-def words_of(texts: pa.Array, classes: np.ndarray, stems: tuple[int, ...] = ()) -> Iterator[Words]:
-    """Hash the words of a text column, and their first ``stems`` bytes, case-folding A-Z only."""
+def words_of(texts: pa.Array, classes: np.ndarray, stems: tuple[int, ...] = (), size: int = SLICE_BYTES) -> Iterator[Words]:
+    """Hash the words of a text column, and their first ``stems`` bytes, case-folding A-Z only.
+
+    Callers that keep much data for each word ask for slices of a smaller ``size``.
+    """
     offsets, data = text_buffers(texts)
     fold = _BYTE_VALUES[lower_ascii()]
-    for first, last in doc_slices(offsets):
+    for first, last in doc_slices(offsets, size):
         part = data[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]
         n = len(part)

@@ -38,8 +38,8 @@ BANDS = (28, 6)
 WIDE_BANDS = (34, 5)
 #: Differences are counted by hash in a table of this many places (as a power of two).
 COUNT_BITS = 20
-#: Rows whose shingles are held in memory together.
-SLICE_ROWS = 500
+#: Texts are hashed in slices of about so many bytes, and the shingles of so many rows are held in memory together.
+SLICE_BYTES, SLICE_ROWS = 1 << 18, 500
 #: Stand-ins for null ids start here, above every real id.
 NO_ID = 1 << 62
 
@@ -54,7 +54,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
     A text of fewer than five words is one shingle, and one without words has none.
     """
-    for words in words_of(texts, _CLASSES):
+    for words in words_of(texts, _CLASSES, size=SLICE_BYTES):
         grams, _ = ngrams(words, SHINGLE_WORDS)
         for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
             if end - start >= SHINGLE_WORDS:

@@ -24,6 +24,8 @@ from ledgerlens.session import table_path
 SEQUENCE_TOKENS = 2048
 #: Open sequences are closed by cutting when a task holds so many.
 MAX_OPEN = 4096
+#: Open sequences share a worker's memory with the encoder, which so keeps fewer chunks than it could.
+MAX_CHUNKS = 300_000
 #: Pieces per batch of results.
 BATCH_PIECES = 2000
 
@@ -156,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokenizer).encode, Packer(size)
+        encode, packer = encoder(tokenizer, MAX_CHUNKS).encode, Packer(size)
         first_id = TaskContext.get().partitionId() << 40
 
         def finished() -> Iterator[list[Piece]]:

@@ -2,7 +2,7 @@
 
 Byte-level vocabularies encode each piece of a text on its own, and a space between
 two words always starts a piece. So a text is cut before such spaces, and every
-distinct chunk goes through the tokenizer once per worker.
+distinct chunk that keeps turning up goes through the tokenizer once per worker.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Chunks kept per worker, and their greatest length.
-MAX_CHUNKS = 1_200_000
+#: A worker keeps up to twice so many chunks: when there are so many new ones, those not used since the last time go.
+MAX_CHUNKS = 600_000
+#: Longer chunks are not kept.
 MAX_CHUNK_CHARS = 48
 
 _INNER_SPACE = re.compile(r"\s \s|\0")
@@ -40,8 +41,10 @@ def _byte_letters() -> dict[int, str]:
 class Encoder(dict):
     """Chunk to packed ids (little-endian unsigned 32-bit); call :meth:`encode` for texts."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_chunks: int = MAX_CHUNKS):
         super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
+        self.max_chunks = max_chunks
         self.tokenizer = Tokenizer.from_file(path)
         # Texts that hold the vocabulary's special strings need the whole tokenizer.
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -63,8 +66,13 @@ class Encoder(dict):
         return array("I", [t.id for piece in pieces for t in self.tokenize(piece)]).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._ids(chunk)
-        if len(self) < MAX_CHUNKS and len(chunk) <= MAX_CHUNK_CHARS:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self._ids(chunk)
+        if len(chunk) <= MAX_CHUNK_CHARS:
+            if len(self) >= self.max_chunks:
+                self.older = self.copy()
+                self.clear()
             self[chunk] = ids
         return ids
 
@@ -82,6 +90,6 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, max_chunks: int = MAX_CHUNKS) -> Encoder:
     """The worker's encoder for a vocabulary file."""
-    return Encoder(path)
+    return Encoder(path, max_chunks)

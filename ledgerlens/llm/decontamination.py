@@ -35,6 +35,8 @@ SLICE_BYTES = 1 << 18
 #: Documents are read in steps of so many words; windows take 3 or 6 steps.
 STEP = 4
 SHORT_STEPS, LONG_STEPS = 3, 6
+#: Windows are compared with the benchmark in parts of about so many cosines.
+COSINES = 1 << 20
 #: Least cosine of a candidate in the reduced space.
 MIN_COSINE = 0.7
 #: Least share of a window's weight (or of the item's, if smaller) in words that the item has.
@@ -99,22 +101,21 @@ def latent_space(docs: DataFrame, idf: np.ndarray, seed: int = 11) -> np.ndarray
     names = [f"d{i}" for i in range(DIMENSIONS)]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted = (start * idf[:, None]).astype(np.float32)
-        product = np.zeros((1 << TERM_BITS, DIMENSIONS))
+        # One dimension at a time: its values of all terms stay in the processor's cache.
+        weighted = np.ascontiguousarray((start * idf[:, None]).T)
+        product = np.zeros((DIMENSIONS, 1 << TERM_BITS))
         for batch in batches:
             for words in words_of(batch["text"], _CLASSES, size=SLICE_BYTES):
                 if not len(words.hashes):
                     continue
                 terms, passage = _terms(words), _passages(words)
                 firsts = np.flatnonzero(np.diff(passage, prepend=-1))
-                image = np.add.reduceat(weighted[terms], firsts, axis=0)
-                image /= np.add.reduceat(idf[terms] ** 2, firsts)[:, None].astype(np.float32)
-                by_term = np.argsort(terms.astype(np.int16), kind="stable")
-                found = terms[by_term]
-                firsts = np.flatnonzero(np.diff(found, prepend=-1))
-                product[found[firsts]] += np.add.reduceat(image[passage[by_term]], firsts, axis=0)
-        used = np.flatnonzero(np.abs(product).sum(axis=1))
-        columns = [pa.array(used, pa.int32()), *(pa.array(column) for column in (product[used] * idf[used, None]).T)]
+                size = np.add.reduceat(idf[terms] ** 2, firsts)
+                for values, sums in zip(weighted, product, strict=True):
+                    image = np.add.reduceat(values[terms], firsts) / size
+                    sums += np.bincount(terms, image[passage], 1 << TERM_BITS)
+        used = np.flatnonzero(np.abs(product).sum(axis=0))
+        columns = [pa.array(used, pa.int32()), *(pa.array(sums[used] * idf[used]) for sums in product)]
         yield pa.RecordBatch.from_arrays(columns, names=["term", *names])
 
     sums = (docs.select("text").mapInArrow(multiply, "term int, " + ", ".join(f"{n} double" for n in names))
@@ -221,12 +222,12 @@ class Benchmark:
     terms: np.ndarray  # items x terms, a bit for every term that an item has
     item_weights: np.ndarray  # inverse frequencies of all words of each item
     idf: np.ndarray
-    space: np.ndarray
+    space: np.ndarray  # dimensions x terms
     rare: RareWords
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array, idf: np.ndarray, basis: np.ndarray) -> Benchmark:
-        space = (basis * idf[:, None]).astype(np.float32)
+        space = np.ascontiguousarray((basis * idf[:, None]).T, np.float32)
         items = [w.hashes[a:b] for w in words_of(texts, _CLASSES) for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
         has = np.zeros((len(items), 1 << TERM_BITS >> 3), np.uint8)
         vectors, owners = {SHORT_STEPS: [], LONG_STEPS: []}, {SHORT_STEPS: [], LONG_STEPS: []}
@@ -237,7 +238,7 @@ class Benchmark:
             size = steps * STEP
             last = max(len(item) - size, 0)
             for at in sorted({*range(0, last, size // 3), last}) if len(item) else ():
-                vectors[steps].append(space[terms[at:at + size]].sum(axis=0))
+                vectors[steps].append(space[:, terms[at:at + size]].sum(axis=1))
                 owners[steps].append(number)
         shaped = {k: _unit(np.array(v, np.float32).reshape(-1, DIMENSIONS)) for k, v in vectors.items()}
         return cls(ids, items, shaped, {k: np.array(v, np.int64) for k, v in owners.items()},
@@ -247,26 +248,39 @@ class Benchmark:
         """Places of windows (in words of the slice) and the items that they may hold."""
         terms = _terms(words)
         padded = np.concatenate([terms, np.zeros(-len(terms) % STEP + LONG_STEPS * STEP, np.int64)])
-        values = self.space[padded]
-        values[len(terms):] = 0
-        weight = np.concatenate([[0.0], np.cumsum(np.where(np.arange(len(padded)) < len(terms), self.idf[padded], 0))])
-        steps = values.reshape(-1, STEP, DIMENSIONS).sum(axis=1)
+        steps = np.empty((DIMENSIONS, len(padded) // STEP), np.float32)
+        for values, sums in zip(self.space, steps, strict=True):
+            found = values[padded]
+            found[len(terms):] = 0
+            np.add(found[::STEP], found[1::STEP], out=sums)
+            for k in range(2, STEP):
+                sums += found[k::STEP]
+        idf = self.idf[padded]
+        idf[len(terms):] = 0
+        weight = np.concatenate([[0.0], np.cumsum(idf)])
         for size, vectors in self.vectors.items():
             if not len(vectors):
                 continue
-            count = len(steps) - LONG_STEPS
-            windows = sum(steps[k:k + count] for k in range(size))[::size // 3]
-            windows = _unit(windows)
-            for first in range(0, len(windows), 4096):
-                close, vector = np.nonzero(windows[first:first + 4096] @ vectors.T >= MIN_COSINE)
+            count = steps.shape[1] - LONG_STEPS
+            windows = steps[:, :count:size // 3].copy()
+            for k in range(1, size):
+                windows += steps[:, k:k + count:size // 3]
+            windows /= np.maximum(np.sqrt((windows * windows).sum(axis=0)), 1e-12)
+            width = max(COSINES // len(vectors), 64)
+            for first in range(0, windows.shape[1], width):
+                cosines = vectors @ windows[:, first:first + width]
+                vector, close = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), cosines.shape[1])
                 at, owner = (close + first) * STEP * (size // 3), self.owners[size][vector]
-                shared = np.zeros(len(at), np.float32)
+                own = weight[at + size * STEP] - weight[at]
+                # What a window may have in words that the item lacks; most exceed it within a few words.
+                spare = own - MIN_SHARED * np.minimum(own, self.item_weights[owner]) + 1e-9
                 for k in range(size * STEP):
                     term = padded[at + k]
-                    shared += np.where(self.terms[owner, term >> 3] >> (term & 7).astype(np.uint8) & 1, self.idf[term], 0)
-                whole = np.minimum(weight[at + size * STEP] - weight[at], self.item_weights[owner])
-                good = shared >= MIN_SHARED * whole
-                yield from zip(at[good].tolist(), owner[good].tolist(), strict=True)
+                    spare -= np.where(self.terms[owner, term >> 3] >> (term & 7).astype(np.uint8) & 1, 0, idf[at + k])
+                    if k % STEP == STEP - 1:
+                        good = spare >= 0
+                        at, owner, spare = at[good], owner[good], spare[good]
+                yield from zip(at.tolist(), owner.tolist(), strict=True)
 
     def overlap(self, item: int, span: np.ndarray) -> float:
         """Share of the item's words that a span of words has in order; 0 where it is no match."""

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlens.llm.packing import Packer, pack_documents
 from ledgerlens.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
-from ledgerlens.llm.tokens import default_tokenizer, encoder
+from ledgerlens.llm.tokens import Encoder, default_tokenizer, encoder
 
 
 @pytest.mark.parametrize("text", [
@@ -77,3 +77,12 @@ def test_packed_documents_are_complete(make_docs, odd_rows):
     places = sorted((r["sequence_id"], r["offset"], r["length"]) for r in rows)
     for (s, o, n), (t, p, _) in zip(places, places[1:], strict=False):
         assert p == (o + n if s == t else 0)
+
+
+def test_ids_stay_right_when_kept_chunks_are_replaced():
+    small = Encoder(default_tokenizer(), max_chunks=5)
+    texts = [" ".join(f"word{i % k} plain, text{i}" for i in range(30)) for k in (1, 3, 7)] * 2
+    for text in [*texts, "", None]:
+        ids = small.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(small.encode(text), "<u4").tolist() == ids
+    assert len(small) <= 5 and len(small.older) <= 5

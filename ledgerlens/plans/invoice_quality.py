@@ -16,7 +16,7 @@ from ledgerlens.functions.strings import clean_code
 from ledgerlens.functions.text import fold_name_udf
 from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.versions import exact_copies, version_extremes
-from ledgerlens.session import run_folder
+from ledgerlens.session import cut_lineage, run_folder
 from ledgerlens.plans.common import (CHANNELS, INVOICE_COLUMNS, SEGMENTS, STATUSES, accounts,
                                      invoices, territories, unpack, version_order)
 
@@ -31,10 +31,11 @@ def check_invoice_rows(inv: DataFrame, acc: DataFrame) -> DataFrame:
 
     The account lookup is a left join on account_id; adaptive execution
     broadcasts the ids when they turn out small and otherwise splits a hot
-    account's partition across tasks.
+    account's partition across tasks. It splits only plain joins of two shuffled
+    tables, so the distinct ids are written first.
     """
-    known = acc.select(F.col("account_id").alias("__known_id")).where(
-        F.col("__known_id").isNotNull()).dropDuplicates()
+    known = cut_lineage(acc.select(F.col("account_id").alias("__known_id")).where(
+        F.col("__known_id").isNotNull()).dropDuplicates())
     rows = inv.join(known, inv["account_id"] == known["__known_id"], "left")
     checks = [
         ("null_account", F.col("account_id").isNull()),

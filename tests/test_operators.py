@@ -17,6 +17,8 @@ from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.series import date_runs, trailing_day_sum
 from ledgerlens.operators.versions import version_extremes
 from ledgerlens.plans.events import parse_k
+from ledgerlens.plans.invoice_quality import check_invoice_rows
+from ledgerlens.sources.tables import read_table
 
 
 def test_ranked_running_sum_matches_sorted_prefix_sums(spark):
@@ -187,3 +189,25 @@ def test_parse_k_takes_whole_objects_only(spark):
     df = spark.createDataFrame([(t,) for t in texts], "props string")
     got = {r["props"]: r["k"] for r in df.select("props", parse_k(F.col("props")).alias("k")).collect()}
     assert got == texts
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_are_read_in_splits_that_fit_a_task(spark, sf0001):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for asked, kept in (("128m", str(16 * 1024 ** 2)), ("4m", "4m")):
+            spark.conf.set(setting, asked)
+            read_table(spark, sf0001, "invoices")
+            assert spark.conf.get(setting) == kept
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_account_lookups_are_plain_joins(spark, sf0001):
+    """Adaptive execution splits a busy account only where nothing is aggregated after the shuffle."""
+    inv, acc = read_table(spark, sf0001, "invoices"), read_table(spark, sf0001, "accounts")
+    assert "Aggregate" not in plan(check_invoice_rows(inv, acc))

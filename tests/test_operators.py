@@ -18,6 +18,7 @@ from ledgerlens.operators.series import date_runs, trailing_day_sum
 from ledgerlens.operators.versions import version_extremes
 from ledgerlens.plans.events import parse_k
 from ledgerlens.plans.invoice_quality import check_invoice_rows
+from ledgerlens.plans.models import dispute_features
 from ledgerlens.sources.tables import read_table
 
 
@@ -211,3 +212,4 @@ def test_account_lookups_are_plain_joins(spark, sf0001):
     """Adaptive execution splits a busy account only where nothing is aggregated after the shuffle."""
     inv, acc = read_table(spark, sf0001, "invoices"), read_table(spark, sf0001, "accounts")
     assert "Aggregate" not in plan(check_invoice_rows(inv, acc))
+    assert plan(dispute_features(inv, acc)).count("Join") == 1

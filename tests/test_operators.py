@@ -16,6 +16,7 @@ from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.series import date_runs, trailing_day_sum
 from ledgerlens.operators.versions import version_extremes
+from ledgerlens.plans import audits
 from ledgerlens.plans.events import parse_k
 from ledgerlens.plans.invoice_quality import check_invoice_rows
 from ledgerlens.plans.models import dispute_features
@@ -213,3 +214,12 @@ def test_account_lookups_are_plain_joins(spark, sf0001):
     inv, acc = read_table(spark, sf0001, "invoices"), read_table(spark, sf0001, "accounts")
     assert "Aggregate" not in plan(check_invoice_rows(inv, acc))
     assert plan(dispute_features(inv, acc)).count("Join") == 1
+
+
+def test_pairs_of_parts_over_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(audits, "PAIRED_ROWS", 2)
+    lines = [(o, p) for o in (0, 1, 2, None) for p in (1, 2, 2, 3)] + [(3, 1), (4, 9), (4, None)] + [(o, 50 + o) for o in range(10, 40)]
+    spark.createDataFrame(lines, "l_orderkey bigint, l_partkey bigint").write.parquet(f"{scratch_dir}/lineitem.parquet")
+    pairs = audits.parts_ordered_together(spark, scratch_dir)
+    found = {(r.part_a, r.part_b): (r.orders_both, r.orders_a, r.orders_b) for r in pairs.collect()}
+    assert found == {(1, 2): (4, 5, 4), (1, 3): (4, 5, 4), (2, 3): (4, 4, 4)}

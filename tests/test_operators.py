@@ -5,17 +5,19 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens import session
 from ledgerlens.operators.ordered import ranked_running_sum, top_n_per_group
 from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.series import date_runs, trailing_day_sum
-from ledgerlens.operators.versions import version_extremes
+from ledgerlens.operators.versions import exact_copies, version_extremes
 from ledgerlens.plans import audits
 from ledgerlens.plans.events import parse_k
 from ledgerlens.plans.invoice_quality import check_invoice_rows
@@ -209,6 +211,25 @@ def test_tables_are_read_in_splits_that_fit_a_task(spark, sf0001):
         spark.conf.set(setting, before)
 
 
+def test_shuffles_are_dealt_out_by_table_size(spark, sf0001, monkeypatch):
+    merged, dealt = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(merged)
+    size = os.path.getsize(f"{sf0001}/invoices.parquet")
+    monkeypatch.setattr(session, "TABLE_BYTES", size // 50)
+    try:
+        for asked, kept in (("64m", str(8 * 1024 ** 2)), ("4m", "4m")):
+            spark.conf.set(merged, asked)
+            copies = exact_copies(read_table(spark, sf0001, "invoices"))
+            assert spark.conf.get(merged) == kept
+        assert spark.conf.get(dealt) == str(size // (size // 50))
+        assert f", {spark.conf.get(dealt)})" in copies._jdf.queryExecution().executedPlan().toString()
+        read_table(spark, sf0001, "territories")
+        assert int(spark.conf.get(dealt)) >= 50
+    finally:
+        spark.conf.set(merged, before)
+        spark.conf.unset(dealt)
+
+
 def test_account_lookups_are_plain_joins(spark, sf0001):
     """Adaptive execution splits a busy account only where nothing is aggregated after the shuffle."""
     inv, acc = read_table(spark, sf0001, "invoices"), read_table(spark, sf0001, "accounts")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import free_name, saved
 from ledgerlens.llm.words import PUNCTUATION, WHITESPACE, Words, char_classes, words_of
-from ledgerlens.session import table_path
+from ledgerlens.session import limit_batches, table_path
 
 TERM_BITS = 14
 DIMENSIONS = 32
@@ -365,6 +365,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged, whatever their names."""
+    limit_batches(docs.sparkSession)
     column = free_name(docs, "leaks")
     return leaked_items(docs, benchmark, column).where(F.size(column) == 0).drop(column)
 

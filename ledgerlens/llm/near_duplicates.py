@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import components
 from ledgerlens.llm.storage import free_name, having_keys, saved, without_keys
 from ledgerlens.llm.words import WHITESPACE, char_classes, mix, ngrams, words_of
-from ledgerlens.session import table_path
+from ledgerlens.session import limit_batches, table_path
 
 SHINGLE_WORDS = 5
 #: Documents are linked when 100 * shared shingles >= percent * all shingles of both.
@@ -302,6 +302,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat the kept doc_id or, without an id, the kept text, one stays.
     Documents without words all stay. Further columns may have any names.
     """
+    limit_batches(docs.sparkSession)
     key = free_name(docs, "doc_key")
     groups = duplicate_groups(docs, CORPUS_PERCENT).where("n_shingles > 0").withColumnRenamed("doc_key", key)
     groups = saved(groups, "groups")

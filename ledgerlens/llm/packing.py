@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tokens import default_tokenizer, encoder
-from ledgerlens.session import table_path
+from ledgerlens.session import limit_batches, table_path
 
 SEQUENCE_TOKENS = 2048
 #: Open sequences are closed by cutting when a task holds so many.
@@ -155,6 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     ``docs`` is packed, repeated or null ids included; a null text is empty. Each task
     packs its own documents, so nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.boosting import BoostedTrees, fit_trees
 from ledgerlens.llm.features import sample_texts
-from ledgerlens.session import table_path
+from ledgerlens.session import limit_batches, table_path
 
 KINDS = ("email", "ip", "card", "phone")
 #: Kind of the spans that only the trees select.
@@ -308,6 +308,7 @@ def redacted(model: PersonalDataModel, text: Column) -> Column:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """All documents with personal data replaced in ``text``; other columns unchanged."""
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", redacted(train(docs), F.col("text")))
 
 

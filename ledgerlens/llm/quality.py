@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.features import hashed_features, labelled_sample
 from ledgerlens.llm.ftrl import FtrlWeights, sigmoid, training_order
-from ledgerlens.session import table_path
+from ledgerlens.session import limit_batches, table_path
 
 BITS = 18
 ORDER = 2
@@ -84,6 +84,7 @@ def held_out(doc_id: Column) -> Column:
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, with their columns unchanged."""
+    limit_batches(docs.sparkSession)
     model = train(docs, labels)
     return docs.where(quality_score(model, F.col("text")) >= threshold)
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerlens.llm import decontamination, near_duplicates, packing, personal_data, quality
 from ledgerlens.llm.tokens import default_tokenizer, encoder
 
 from .conftest import prose
@@ -41,3 +44,21 @@ def test_pipeline_keeps_clean_documents_once(spark, make_docs, odd_rows, scratch
     for doc_id in list(good)[:20]:
         own = pieces[pieces["doc_id"] == doc_id].sort_values("start")
         assert b"".join(own["token_ids"])[:-4] == encode(good[doc_id])
+
+
+@pytest.mark.parametrize("stage", [
+    lambda docs, labels, items: quality.keep_good(docs, labels),
+    lambda docs, labels, items: near_duplicates.drop_near_duplicates(docs),
+    lambda docs, labels, items: decontamination.drop_contaminated(docs, items),
+    lambda docs, labels, items: personal_data.redact_documents(docs),
+    lambda docs, labels, items: packing.pack_documents(docs, default_tokenizer()),
+], ids=["quality", "near duplicates", "benchmark", "personal data", "packing"])
+def test_stages_hand_texts_over_in_small_batches(spark, make_docs, stage):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    items = spark.createDataFrame([(1, "made up words of an item")], "item_id bigint, text string")
+    stage(make_docs([(1, "some made up text"), (2, "another one")]), labels, items)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 2000).alias("text"))
+    size = F.arrow_udf(lambda batch: pa.array([batch.nbytes] * len(batch)), "bigint")("text")
+    assert texts.select(size.alias("size")).agg(F.max("size")).first()[0] < 3 * 1024 ** 2

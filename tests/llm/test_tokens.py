@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm.packing import Packer, pack_documents
@@ -18,6 +19,29 @@ def test_chunks_encode_like_whole_texts(text):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_cut_together_encode_like_whole_texts(monkeypatch):
+    texts = ["don't stop, we'll. 'tis a.b,c", "", None, "a\nb.\nC d\n", "two  spaces", "x\u00a0 y", "<|endoftext|>, no", "é, ñ. …,a!", "a\0b",
+             " lead trail ", "\n", "word***word, 3.4, x-ray (it's) кот, 中文。", "last word", "."]
+    monkeypatch.setattr("ledgerlens.llm.tokens.SLICE_BYTES", 40)
+    own = Encoder(default_tokenizer())
+    expected = [own.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for array in (pa.array(texts), pa.array(["first", *texts]).slice(1)):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(array)] == expected
+    assert list(own.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_words_of_many_texts_are_looked_up_once():
+    looked_up = []
+
+    class Counting(Encoder):
+        def __getitem__(self, chunk):
+            looked_up.append(chunk)
+            return super().__getitem__(chunk)
+
+    assert len(list(Counting(default_tokenizer()).encode_all(pa.array(["the same words, the same words."] * 100)))) == 100
+    assert len(looked_up) < 20
+
+
 def test_id_code_round_trip():
     rng = np.random.default_rng(1)
     for n in (1, 3, 4, 5, 1000):

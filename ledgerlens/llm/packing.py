@@ -159,13 +159,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokenizer, MAX_CHUNKS).encode, Packer(size)
+        encode_all, packer = encoder(tokenizer, MAX_CHUNKS).encode_all, Packer(size)
         first_id = TaskContext.get().partitionId() << 40
 
         def finished() -> Iterator[list[Piece]]:
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                    yield from packer.add(doc_id, np.frombuffer(encode(text.as_py()) + end, "<u4"))
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"]), strict=True):
+                    yield from packer.add(doc_id, np.frombuffer(ids + end, "<u4"))
             yield from packer.close()
 
         waiting, pieces = [], 0

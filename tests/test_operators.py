@@ -244,3 +244,16 @@ def test_pairs_of_parts_over_many_tasks(spark, scratch_dir, monkeypatch):
     pairs = audits.parts_ordered_together(spark, scratch_dir)
     found = {(r.part_a, r.part_b): (r.orders_both, r.orders_a, r.orders_b) for r in pairs.collect()}
     assert found == {(1, 2): (4, 5, 4), (1, 3): (4, 5, 4), (2, 3): (4, 4, 4)}
+
+
+def test_rows_of_a_large_row_group_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows.parquet")
+    spark.range(20_000).selectExpr("id div 10000 * id as id").coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    assert session.spread_rows(table, path) is table
+    monkeypatch.setattr(session, "SPLIT_BYTES", 10_000)
+    spread = session.spread_rows(table, path)
+    # Half of the rows are copies of one row.
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 2 * min(sizes)
+    assert sorted(spread.collect()) == sorted(table.collect())

@@ -137,7 +137,7 @@ GROUP BY territory_id
 
 def invoice_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice rows delivered more than once, with their number of copies."""
-    return exact_copies(invoices(spark, data_dir)).where(F.col("copies") >= 2)
+    return exact_copies(invoice_rows(spark, data_dir)).where(F.col("copies") >= 2)
 
 
 INVOICE_EXACT_DUPLICATES_SQL = """
